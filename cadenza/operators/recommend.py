@@ -23,7 +23,10 @@ def track_feature_table(features: DataFrame, tracks: DataFrame) -> DataFrame:
     """id, name and the 16 features as doubles (explicit as 1/0); rows with any NULL dropped."""
     joined = features_with_tracks(features, tracks)
     out = joined.select("id", "name", *[F.col(c).cast("double").alias(c) for c in KNN16])
-    return out.na.drop("any")
+    complete = F.col("id").isNotNull()
+    for c in ["name", *KNN16]:
+        complete = complete & F.col(c).isNotNull()
+    return out.filter(complete)
 
 
 def playlist_titles(playlists: DataFrame) -> DataFrame:
