@@ -107,9 +107,13 @@ def slice_range(df: DataFrame, pos_col: str, start: int, end: int) -> DataFrame:
     """
     n = df.agg(F.count(F.lit(1)).alias("n")).scalar()
     bad = (F.lit(start) < 0) | (F.lit(start) >= n) | (F.lit(start) > F.lit(end)) | (F.lit(end) > n)
-    checked = F.when(bad, F.raise_error(F.concat(
-        F.lit(f"slice [{start}, {end}) out of range for "), n.cast("string"), F.lit(" rows"))))
-    return df.filter((F.col(pos_col) >= start) & (F.col(pos_col) < end) & checked.isNull())
+    message = F.concat(F.lit(f"slice [{start}, {end}) out of range for "), n.cast("string"), F.lit(" rows"))
+    # A one-row guard that raises when the bounds are wrong and otherwise yields no row.
+    guard = df.sparkSession.range(1).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields],
+        F.when(bad, F.raise_error(message)).otherwise(F.lit(0)).alias("__guard"))
+    guard = guard.filter(F.col("__guard") != 0).drop("__guard")
+    return df.filter((F.col(pos_col) >= start) & (F.col(pos_col) < end)).unionByName(guard)
 
 
 def unmatched_seeds(seeds: DataFrame, decoded: DataFrame) -> DataFrame:

@@ -189,9 +189,16 @@ def feature_histograms(df: DataFrame, columns: list[str], bins: int = 20) -> Dat
         "column_name", "bin", blo.alias("bin_lo"), bhi.alias("bin_hi"), F.coalesce("n", F.lit(0)).alias("n"))
 
 
+def _varies(x: str, other: str):
+    """True when ``x`` takes more than one value over rows where both columns are present."""
+    both = F.col(x).isNotNull() & F.col(other).isNotNull()
+    return F.max(F.when(both, F.col(x))) > F.min(F.when(both, F.col(x)))
+
+
 def pearson(a: str, b: str):
-    """Pearson r over rows where both are non-NULL; NULL if fewer than two or either is constant."""
-    return F.try_divide(F.regr_sxy(b, a), F.sqrt(F.regr_sxx(b, a) * F.regr_syy(b, a)))
+    """Pearson r over rows where both are non-NULL; NULL if fewer than two or either is constant there."""
+    r = F.try_divide(F.regr_sxy(b, a), F.sqrt(F.regr_sxx(b, a) * F.regr_syy(b, a)))
+    return F.when(_varies(a, b) & _varies(b, a), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -205,12 +212,10 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     entries = F.array(*[F.struct(F.lit(k).alias("pair"), F.col(columns[i]).cast("double").alias("a"),
                                  F.col(columns[j]).cast("double").alias("b"))
                         for k, (i, j) in enumerate(pairs)])
-    sums = df.select(F.inline(entries)).groupBy("pair").agg(
-        F.regr_sxy("b", "a").alias("sxy"), F.regr_sxx("b", "a").alias("sxx"), F.regr_syy("b", "a").alias("syy"))
+    sums = df.select(F.inline(entries)).groupBy("pair").agg(pearson("a", "b").alias("r"))
     names = df.sparkSession.createDataFrame(
         [(k, columns[i], columns[j]) for k, (i, j) in enumerate(pairs)], "pair int, a string, b string")
-    r = F.when(F.col("a") == F.col("b"), F.when(F.col("sxx") > 0, F.lit(1.0))).otherwise(
-        F.least(F.greatest(F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))), F.lit(-1.0)), F.lit(1.0)))
+    r = F.when(F.col("a") == F.col("b"), F.when(F.col("r").isNotNull(), F.lit(1.0))).otherwise(F.col("r"))
     # One row per pair (a bounded table); the mirrored direction is generated, not recomputed.
     both = F.when(F.col("a") == F.col("b"), F.array(F.struct(F.col("a").alias("col_a"), F.col("b").alias("col_b")))
                   ).otherwise(F.array(F.struct(F.col("a").alias("col_a"), F.col("b").alias("col_b")),
@@ -251,7 +256,7 @@ def artist_track_stats(tracks: DataFrame, artists: DataFrame, by: str = "name")
 
 def correlation(df: DataFrame, a: str, b: str) -> DataFrame:
     """One row: r and the number of rows where both values are present."""
-    return df.agg(F.least(F.greatest(pearson(a, b), F.lit(-1.0)), F.lit(1.0)).alias("r"),
+    return df.agg(pearson(a, b).alias("r"),
                   F.count_if(F.col(a).isNotNull() & F.col(b).isNotNull()).alias("n_artists"))
 
 
