@@ -16,10 +16,32 @@ def _stats(df: DataFrame, exprs: dict[str, object]):
     return df.agg(F.struct(*[e.alias(k) for k, e in exprs.items()]).alias("s")).scalar()
 
 
-def imputed_columns(df: DataFrame, features: list[str]) -> dict[str, object]:
+def imputed_stats(df: DataFrame, features: list[str]):
+    """One scalar struct with, per feature c, the statistics of imputed_c from a single pass.
+
+    Filling NULLs with the mean leaves the mean, the minimum, the maximum and the sum of
+    squared deviations unchanged; only the row count grows. So the sample deviation of
+    imputed_c is sqrt(var_samp(c) * (n_c - 1) / (n - 1)), with n_c the non-NULL count of c
+    and n the row count, and no second pass over imputed values is needed.
+    """
+    exprs = {"__n": F.count(F.lit(1))}
+    for c in features:
+        x = F.col(c).cast("double")
+        exprs.update({f"mean_{c}": F.avg(x), f"lo_{c}": F.min(x), f"hi_{c}": F.max(x),
+                      f"var_{c}": F.var_samp(x), f"cnt_{c}": F.count(x)})
+    return _stats(df, exprs)
+
+
+def imputed_sd(st, c: str):
+    n, nc = st["__n"], st[f"cnt_{c}"]
+    ss = F.when(nc >= 2, st[f"var_{c}"] * (nc - 1)).when(nc == 1, F.lit(0.0))
+    return F.when(n >= 2, F.sqrt(ss / (n - 1)))
+
+
+def imputed_columns(df: DataFrame, features: list[str], st=None) -> dict[str, object]:
     """imputed_c: c as double, NULL replaced by the mean of c's non-NULL values (stays NULL if none)."""
-    means = _stats(df, {c: F.avg(F.col(c).cast("double")) for c in features})
-    return {c: F.coalesce(F.col(c).cast("double"), means[c]) for c in features}
+    st = st if st is not None else imputed_stats(df, features)
+    return {c: F.coalesce(F.col(c).cast("double"), st[f"mean_{c}"]) for c in features}
 
 
 def impute_mean(df: DataFrame, features: list[str], keep: list[str] = ("id",)) -> DataFrame:
@@ -28,12 +50,10 @@ def impute_mean(df: DataFrame, features: list[str], keep: list[str] = ("id",)) -
 
 
 def feature_moments(df: DataFrame, features: list[str]) -> DataFrame:
-    """Mean and sample standard deviation of each imputed feature."""
-    imp = impute_mean(df, features, keep=[])
-    agg = imp.agg(*[F.struct(F.avg(f"imputed_{c}").alias("mean"), F.stddev_samp(f"imputed_{c}").alias("stddev")).alias(c)
-                    for c in features])
-    return agg.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c)["mean"].alias("mean"), F.col(c)["stddev"].alias("stddev"))
+    """Mean and sample standard deviation of each imputed feature (one aggregation pass)."""
+    st = imputed_stats(df, features)
+    return df.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), st[f"mean_{c}"].alias("mean"), imputed_sd(st, c).alias("stddev"))
         for c in features])))
 
 
@@ -57,6 +77,10 @@ def minmax_scale_array(df: DataFrame, col: str, size: int, out: str = "scaled_fe
     return df.withColumn(out, F.array(*scaled))
 
 
+def _scaled(x, lo, hi):
+    return F.when(hi == lo, F.lit(0.5)).otherwise((x - lo) / (hi - lo))
+
+
 def minmax_columns(df: DataFrame, columns: list[str]) -> dict[str, object]:
     """Min-max scaled expressions of plain columns (0.5 for a constant column)."""
     st = _stats(df, {**{f"lo_{c}": F.min(F.col(c).cast("double")) for c in columns},
@@ -81,19 +105,24 @@ def zscore_columns(df: DataFrame, columns: list[str], constant_value=None) -> di
 
 
 def zscore_features(df: DataFrame, features: list[str], keep: list[str] = ("id",)) -> DataFrame:
-    """zscore_c over the imputed, unscaled features."""
-    imp = impute_mean(df, features, keep=list(keep))
-    cols = [f"imputed_{c}" for c in features]
-    z = zscore_columns(imp, cols)
-    return imp.select(*keep, *[z[f"imputed_{c}"].alias(f"zscore_{c}") for c in features])
+    """zscore_c = (imputed_c - mean) / sample sd of imputed_c; NULL when that sd is 0 or undefined."""
+    st = imputed_stats(df, features)
+    imputed = imputed_columns(df, features, st)
+    return df.select(*keep, *[_z(imputed[c], st, c).alias(f"zscore_{c}") for c in features])
+
+
+def _z(x, st, c: str):
+    sd = imputed_sd(st, c)
+    return F.try_divide(x - st[f"mean_{c}"], F.when(sd != 0, sd))
 
 
 def prepare_features(df: DataFrame, features: list[str], keep: list[str] = ("id",)) -> DataFrame:
-    """Impute, assemble, min-max scale and standardise ``features`` in one projection chain."""
-    imp = impute_mean(df, features, keep=list(keep))
-    cols = [f"imputed_{c}" for c in features]
-    withvec = imp.withColumn("features", F.array(*[F.col(c) for c in cols]))
-    scaled = minmax_scale_array(withvec, "features", len(features))
-    z = zscore_columns(imp, cols)
-    return scaled.select(*keep, *cols, "features", "scaled_features",
-                         *[z[f"imputed_{c}"].alias(f"zscore_{c}") for c in features])
+    """Impute, assemble, min-max scale and standardise ``features``: one statistics pass, one projection."""
+    st = imputed_stats(df, features)
+    imputed = imputed_columns(df, features, st)
+    return df.select(
+        *keep,
+        *[imputed[c].alias(f"imputed_{c}") for c in features],
+        F.array(*[imputed[c] for c in features]).alias("features"),
+        F.array(*[_scaled(imputed[c], st[f"lo_{c}"], st[f"hi_{c}"]) for c in features]).alias("scaled_features"),
+        *[_z(imputed[c], st, c).alias(f"zscore_{c}") for c in features])

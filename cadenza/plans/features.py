@@ -26,8 +26,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    assembled = feat.assemble_features(_features(spark, data_dir), PREP10)
-    return feat.minmax_scale_array(assembled, "features", len(PREP10)).select("id", "scaled_features")
+    return feat.prepare_features(_features(spark, data_dir), PREP10).select("id", "scaled_features")
 
 
 def zscore_features(spark: SparkSession, data_dir: str) -> DataFrame:
