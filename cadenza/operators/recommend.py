@@ -52,16 +52,23 @@ def seed_track_match(playlists: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def scaled_items(items: DataFrame, dims: list[str], scale: str | None) -> DataFrame:
-    """Items with ``dims`` rescaled over all items: None (raw), 'minmax' or 'zscore' (0 for constant columns)."""
+    """Items with ``dims`` rescaled over all items: None (raw), 'minmax' or 'zscore' (0 for constant columns).
+
+    The result is checkpointed to shared storage: the searches read it several times, and
+    cutting the plan here keeps the statistics subqueries out of every later join.
+    """
+    from cadenza.session import shared_dir
+
+    shared_dir(items.sparkSession)
     if scale is None:
-        return items
+        return items.checkpoint(eager=True)
     if scale == "minmax":
         exprs = feat.minmax_columns(items, dims)
     elif scale == "zscore":
         exprs = feat.zscore_columns(items, dims, constant_value=0.0)
     else:
         raise ValueError(f"unknown scale {scale!r}")
-    return items.select("id", "name", *[exprs[c].alias(c) for c in dims])
+    return items.select("id", "name", *[exprs[c].alias(c) for c in dims]).checkpoint(eager=True)
 
 
 def knn_neighbors(playlists: DataFrame, items: DataFrame, k: int = 5, dims: list[str] = KNN16,
