@@ -189,3 +189,20 @@ def test_normalize_audio_features_positions(spark):
     rows = ingest.normalize_audio_features(dec).collect()
     assert [(r.pos, r.id) for r in rows] == [(0, "t1"), (2, "t2")]
     assert not math.isnan(rows[0].tempo)
+
+
+def test_knn_with_a_third_of_items_identical(spark):
+    rng = np.random.default_rng(5)
+    n, dims = 900, ["a", "b", "c"]
+    x = rng.uniform(size=(n, 3))
+    x[::3] = [0.5, 0.5, 0.5]  # a third of all items share one vector
+    items = pd.DataFrame(x, columns=dims)
+    items.insert(0, "id", [f"i{i:04d}" for i in range(n)])
+    sdf = spark.createDataFrame(items)
+    qpd = items.iloc[[0, 1, 3, 300, 301]].rename(columns={"id": "qid"})
+    queries = spark.createDataFrame(qpd).withColumn("self_id", F.col("qid"))
+    got = knn(sdf, queries, dims, 5, exclude_self=True, target_cell=40).toPandas()
+    want = _brute(items, qpd, dims, 5, True)
+    for qid, exp in want.items():
+        g = got[got.qid == qid].sort_values("rank")
+        assert list(g.neighbor_id) == [e[0] for e in exp], qid
