@@ -164,3 +164,73 @@ SELECT artist_id, album_id, CAST(album_rank AS INTEGER) AS album_rank, track_id,
 FROM ranked WHERE track_rank <= 30
 """
 
+
+_DECODED = "decoded AS (" + DECODE_RESPONSES_SQL + ")"
+
+NORMALIZE_ARTISTS_SQL = "WITH " + _DECODED + """,
+hits AS (SELECT request_id, fetched_at, response_id, request_key, json_extract(body, '$.artists.items[0]') AS a
+         FROM decoded WHERE endpoint = 'search')
+SELECT request_id, fetched_at, request_key AS seed_name, a->>'$.id' AS id, a->>'$.external_urls.site' AS external_urls,
+       TRY_CAST(a->>'$.followers.total' AS INTEGER) AS followers, a->>'$.name' AS name,
+       TRY_CAST(a->>'$.popularity' AS INTEGER) AS popularity
+FROM hits WHERE json_type(a) = 'OBJECT'
+"""
+
+
+def _elements(endpoint: str, key: str) -> str:
+    """Positioned elements of one array of the decoded bodies of an endpoint."""
+    return (_DECODED + f""",
+arrays AS (SELECT request_id, fetched_at, response_id, json_extract(body, '$.{key}') AS arr
+           FROM decoded WHERE endpoint = '{endpoint}'),
+positions AS (SELECT request_id, fetched_at, response_id, arr,
+                     unnest(range(CAST(coalesce(json_array_length(arr), 0) AS BIGINT))) AS i FROM arrays),
+elements AS (SELECT request_id, fetched_at, response_id, CAST(i AS INTEGER) AS pos,
+                    json_extract(arr, '$[' || i || ']') AS e FROM positions)""")
+
+
+_TRACK_ROWS = "WITH " + _elements("tracks", "tracks") + """,
+track_rows AS (
+  SELECT request_id, fetched_at, response_id, pos, e->>'$.id' AS id, e->>'$.artists[0].id' AS artist_id,
+         e->>'$.album.id' AS album_id, TRY_CAST(e->>'$.disc_number' AS INTEGER) AS disc_number,
+         TRY_CAST(e->>'$.explicit' AS BOOLEAN) AS explicit, e->>'$.name' AS name,
+         e->>'$.external_urls.site' AS external_urls, TRY_CAST(e->>'$.track_number' AS INTEGER) AS track_number,
+         TRY_CAST(e->>'$.popularity' AS INTEGER) AS popularity, TRY_CAST(e->>'$.duration_ms' AS INTEGER) AS duration_ms
+  FROM elements WHERE json_type(e) = 'OBJECT')"""
+
+_TRACK_COLUMNS = "id, artist_id, album_id, disc_number, explicit, name, external_urls, track_number, popularity, duration_ms"
+
+NORMALIZE_TRACKS_SQL = _TRACK_ROWS + """
+SELECT request_id, fetched_at, pos, """ + _TRACK_COLUMNS + " FROM track_rows"
+
+_LATEST_TRACKS = _TRACK_ROWS + """,
+latest AS (SELECT """ + _TRACK_COLUMNS + """ FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, response_id DESC, pos DESC) AS rn
+  FROM track_rows WHERE id IS NOT NULL) WHERE rn = 1)"""
+
+LATEST_RECORD_PER_ID_SQL = _LATEST_TRACKS + "\nSELECT * FROM latest"
+
+APPEND_BATCH_SQL = _LATEST_TRACKS + "\nSELECT " + _TRACK_COLUMNS + " FROM tracks UNION ALL SELECT * FROM latest"
+
+NORMALIZE_AUDIO_FEATURES_SQL = "WITH " + _elements("audio_features", "audio_features") + """
+SELECT request_id, fetched_at, pos, e->>'$.id' AS id, """ + ", ".join(
+    f"TRY_CAST(e->>'$.{f.name}' AS {'DOUBLE' if _type_name(f.dataType) == 'double' else 'INTEGER'}) AS {f.name}"
+    for f in schemas.AUDIO_FEATURES.fields if f.name != "id") + """
+FROM elements WHERE json_type(e) = 'OBJECT'
+"""
+
+_ARTIST_BATCH = NORMALIZE_ARTISTS_SQL.replace("SELECT request_id, fetched_at, request_key AS seed_name,",
+                                              "SELECT request_id, fetched_at, response_id, request_key AS seed_name,")
+UPSERT_ARTISTS_SQL = "WITH normalized AS (" + _ARTIST_BATCH + """),
+batch AS (SELECT id, external_urls, followers, name, popularity FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, response_id DESC) AS rn
+  FROM normalized WHERE id IS NOT NULL) WHERE rn = 1)
+SELECT a.id, a.external_urls, a.followers, a.name, a.popularity FROM artists a
+WHERE a.id IS NULL OR a.id NOT IN (SELECT id FROM batch)
+UNION ALL SELECT * FROM batch
+"""
+
+FK_FILTER_TRACKS_SQL = "WITH new_artists AS (" + UPSERT_ARTISTS_SQL + "), " + NORMALIZE_TRACKS_SQL.strip()[
+    len("WITH "):].replace(
+    "SELECT request_id, fetched_at, pos, " + _TRACK_COLUMNS + " FROM track_rows",
+    "SELECT request_id, fetched_at, pos, " + _TRACK_COLUMNS +
+    " FROM track_rows WHERE artist_id IN (SELECT id FROM new_artists WHERE id IS NOT NULL)")

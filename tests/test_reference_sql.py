@@ -28,6 +28,13 @@ CASES = [
     (analysis.describe_numeric, ref.DESCRIBE_NUMERIC_SQL, CATALOG),
     (analysis.correlation_matrix, ref.CORRELATION_MATRIX_SQL, CATALOG),
     (ingest.cap_albums_tracks, ref.CAP_ALBUMS_TRACKS_SQL, CATALOG),
+    (ingest.normalize_artists, ref.NORMALIZE_ARTISTS_SQL, ["api_responses"]),
+    (ingest.normalize_tracks, ref.NORMALIZE_TRACKS_SQL, ["api_responses"]),
+    (ingest.normalize_audio_features, ref.NORMALIZE_AUDIO_FEATURES_SQL, ["api_responses"]),
+    (ingest.latest_record_per_id, ref.LATEST_RECORD_PER_ID_SQL, ["api_responses"]),
+    (ingest.append_batch, ref.APPEND_BATCH_SQL, CATALOG + ["api_responses"]),
+    (ingest.upsert_artists, ref.UPSERT_ARTISTS_SQL, CATALOG + ["api_responses"]),
+    (ingest.fk_filter_tracks, ref.FK_FILTER_TRACKS_SQL, CATALOG + ["api_responses"]),
 ]
 
 
