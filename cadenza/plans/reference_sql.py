@@ -234,3 +234,80 @@ FK_FILTER_TRACKS_SQL = "WITH new_artists AS (" + UPSERT_ARTISTS_SQL + "), " + NO
     "SELECT request_id, fetched_at, pos, " + _TRACK_COLUMNS + " FROM track_rows",
     "SELECT request_id, fetched_at, pos, " + _TRACK_COLUMNS +
     " FROM track_rows WHERE artist_id IN (SELECT id FROM new_artists WHERE id IS NOT NULL)")
+
+# Unicode white space: ASCII white space, VT, NEL and the separator categories (no-break spaces included).
+_WS = r"[\s\x{0B}\x{85}\p{Z}]"
+
+SEED_NAMES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY line_no) - 1 AS BIGINT) AS seed_pos, line_no,
+       regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g') AS name
+FROM seed_lines
+"""
+
+UNMATCHED_SEEDS_SQL = "WITH seeds AS (" + SEED_NAMES_SQL + "), " + _DECODED + """,
+names AS (SELECT name, min(seed_pos) AS first_seed_pos FROM seeds WHERE name <> '' GROUP BY name),
+searches AS (SELECT request_key AS name,
+                    max(coalesce(json_array_length(json_extract(body, '$.artists.items')), 0) > 0) AS hit
+             FROM decoded WHERE endpoint = 'search' GROUP BY request_key)
+SELECT n.name, CASE WHEN s.hit IS NULL THEN 'no_response' ELSE 'no_hit' END AS reason, n.first_seed_pos
+FROM names n LEFT JOIN searches s ON s.name = n.name
+WHERE s.hit IS NULL OR NOT s.hit
+"""
+
+_ALBUM_ROWS = "WITH " + _elements("albums", "albums") + """,
+album_rows AS (
+  SELECT request_id, fetched_at, response_id, pos, e->>'$.id' AS id, e->>'$.name' AS name,
+         e->>'$.album_type' AS album_type, e->>'$.external_urls.site' AS external_urls, e->>'$.label' AS label,
+         TRY_CAST(e->>'$.popularity' AS INTEGER) AS popularity, e->>'$.release_date' AS release_date,
+         e->>'$.release_date_precision' AS release_date_precision,
+         TRY_CAST(e->>'$.total_tracks' AS INTEGER) AS total_tracks
+  FROM elements WHERE json_type(e) = 'OBJECT'),
+list_arrays AS (SELECT request_key AS list_artist_id, fetched_at AS lf, response_id AS lr,
+                       json_extract(body, '$.items') AS arr FROM decoded WHERE endpoint = 'artist_albums'),
+listings AS (SELECT list_artist_id, lf, lr, json_extract_string(arr, '$[' || i || '].id') AS album_id
+             FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(arr), 0) AS BIGINT))) AS i FROM list_arrays)),
+as_of AS (SELECT r.request_id, r.pos, l.list_artist_id,
+                 row_number() OVER (PARTITION BY r.request_id, r.pos ORDER BY l.lf DESC, l.lr DESC) AS rn
+          FROM album_rows r JOIN listings l ON l.album_id = r.id
+          WHERE l.lf < r.fetched_at OR (l.lf = r.fetched_at AND l.lr <= r.response_id)),
+normalized AS (
+  SELECT r.request_id, r.fetched_at, r.response_id, r.pos, r.id, a.list_artist_id AS artist_id, r.name, r.album_type,
+         r.external_urls, r.label, r.popularity, r.release_date, r.release_date_precision, r.total_tracks
+  FROM album_rows r LEFT JOIN as_of a ON a.request_id = r.request_id AND a.pos = r.pos AND a.rn = 1)"""
+
+_ALBUM_COLUMNS = ("id, artist_id, name, album_type, external_urls, label, popularity, release_date, "
+                  "release_date_precision, total_tracks")
+
+NORMALIZE_ALBUMS_SQL = _ALBUM_ROWS + "\nSELECT request_id, fetched_at, pos, " + _ALBUM_COLUMNS + " FROM normalized"
+
+UPSERT_ALBUMS_SQL = "WITH new_artists AS (" + UPSERT_ARTISTS_SQL + "), " + _ALBUM_ROWS[len("WITH "):] + """,
+batch AS (SELECT """ + _ALBUM_COLUMNS + """ FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, response_id DESC, pos DESC) AS rn
+  FROM normalized WHERE id IS NOT NULL) WHERE rn = 1),
+kept AS (SELECT * FROM batch WHERE artist_id IN (SELECT id FROM new_artists WHERE id IS NOT NULL))
+SELECT """ + _ALBUM_COLUMNS + """ FROM albums WHERE id IS NULL OR id NOT IN (SELECT id FROM kept)
+UNION ALL SELECT * FROM kept
+"""
+
+EXPAND_CATALOG_SQL = "WITH seeds AS (" + SEED_NAMES_SQL + "), " + _DECODED + """,
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY endpoint, request_key
+                                                       ORDER BY fetched_at DESC, response_id DESC) AS rn
+                          FROM decoded) WHERE rn = 1),
+names AS (SELECT DISTINCT name AS seed_name FROM seeds WHERE name <> ''),
+artists AS (SELECT n.seed_name, json_extract_string(l.body, '$.artists.items[0].id') AS artist_id
+            FROM names n JOIN latest l ON l.endpoint = 'search' AND l.request_key = n.seed_name),
+album_lists AS (SELECT request_key AS artist_id, CAST(i AS INTEGER) AS album_pos,
+                       json_extract_string(arr, '$[' || i || '].id') AS album_id
+                FROM (SELECT request_key, json_extract(body, '$.items') AS arr,
+                             unnest(range(CAST(coalesce(json_array_length(json_extract(body, '$.items')), 0) AS BIGINT))) AS i
+                      FROM latest WHERE endpoint = 'artist_albums')),
+track_lists AS (SELECT request_key AS album_id, CAST(i AS INTEGER) AS track_pos,
+                       json_extract_string(arr, '$[' || i || '].id') AS track_id
+                FROM (SELECT request_key, json_extract(body, '$.items') AS arr,
+                             unnest(range(CAST(coalesce(json_array_length(json_extract(body, '$.items')), 0) AS BIGINT))) AS i
+                      FROM latest WHERE endpoint = 'album_tracks'))
+SELECT a.seed_name, a.artist_id, al.album_pos, al.album_id, t.track_pos, t.track_id
+FROM artists a JOIN album_lists al ON al.artist_id = a.artist_id
+JOIN track_lists t ON t.album_id = al.album_id
+WHERE a.artist_id IS NOT NULL AND al.album_id IS NOT NULL AND t.track_id IS NOT NULL
+"""

@@ -35,6 +35,11 @@ CASES = [
     (ingest.append_batch, ref.APPEND_BATCH_SQL, CATALOG + ["api_responses"]),
     (ingest.upsert_artists, ref.UPSERT_ARTISTS_SQL, CATALOG + ["api_responses"]),
     (ingest.fk_filter_tracks, ref.FK_FILTER_TRACKS_SQL, CATALOG + ["api_responses"]),
+    (ingest.seed_names, ref.SEED_NAMES_SQL, ["seed_lines"]),
+    (ingest.unmatched_seeds, ref.UNMATCHED_SEEDS_SQL, ["seed_lines", "api_responses"]),
+    (ingest.normalize_albums, ref.NORMALIZE_ALBUMS_SQL, ["api_responses"]),
+    (ingest.upsert_albums, ref.UPSERT_ALBUMS_SQL, CATALOG + ["api_responses"]),
+    (ingest.expand_catalog, ref.EXPAND_CATALOG_SQL, ["seed_lines", "api_responses"]),
 ]
 
 
