@@ -311,3 +311,71 @@ FROM artists a JOIN album_lists al ON al.artist_id = a.artist_id
 JOIN track_lists t ON t.album_id = al.album_id
 WHERE a.artist_id IS NOT NULL AND al.album_id IS NOT NULL AND t.track_id IS NOT NULL
 """
+
+_FULL = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+_PARTIAL = r"^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?$"
+
+
+def _date_part(col: str, pattern: str, group: int, default: str = "NULL") -> str:
+    return f"coalesce(TRY_CAST(nullif(regexp_extract({col}, '{pattern}', {group}), '') AS INTEGER), {default})"
+
+
+_STRICT = (f"CASE WHEN regexp_full_match(release_date, '{_FULL}') AND {_date_part('release_date', _FULL, 1)} "
+           f"BETWEEN 1678 AND 2261 THEN TRY(make_date({_date_part('release_date', _FULL, 1)}, "
+           f"{_date_part('release_date', _FULL, 2)}, {_date_part('release_date', _FULL, 3)})) END")
+_LENIENT = (f"CASE WHEN regexp_full_match(release_date, '{_PARTIAL}') AND {_date_part('release_date', _PARTIAL, 1)} >= 1 "
+            f"THEN TRY(make_date({_date_part('release_date', _PARTIAL, 1)}, {_date_part('release_date', _PARTIAL, 2, '1')}, "
+            f"{_date_part('release_date', _PARTIAL, 3, '1')})) END")
+
+PARSE_RELEASE_DATES_SQL = f"SELECT id, release_date, {_STRICT} AS strict_date, {_LENIENT} AS partial_date FROM albums"
+
+CLEAN_ALBUMS_SQL = f"""
+SELECT id, artist_id, name, album_type, label, popularity, release_date_precision, total_tracks,
+       external_urls AS site_url, CAST(year(d) AS INTEGER) AS release_year, CAST(month(d) AS INTEGER) AS release_month,
+       CAST(day(d) AS INTEGER) AS release_day
+FROM (SELECT *, {_LENIENT} AS d FROM albums)
+"""
+
+ALBUMS_PER_YEAR_SQL = f"""
+SELECT CAST(year(d) AS INTEGER) AS release_year, count(*) AS albums
+FROM (SELECT {_LENIENT} AS d FROM albums) WHERE d IS NOT NULL GROUP BY 1
+"""
+
+ALBUMS_PER_YEAR_STRICT_SQL = f"""
+SELECT CAST(year(d) AS INTEGER) AS release_year, count(*) AS albums
+FROM (SELECT {_STRICT} AS d FROM albums) WHERE d IS NOT NULL GROUP BY 1
+"""
+
+DESCRIBE_CATEGORICAL_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{f.name}' AS column_name,
+       (SELECT count({f.name}) FROM {t}) AS count,
+       (SELECT count(DISTINCT {f.name}) FROM {t}) AS unique,
+       (SELECT v FROM (SELECT CAST({f.name} AS VARCHAR) AS v, count(*) AS n FROM {t} WHERE {f.name} IS NOT NULL
+                       GROUP BY 1) ORDER BY n DESC, v COLLATE "binary" LIMIT 1) AS top,
+       (SELECT max(n) FROM (SELECT count(*) AS n FROM {t} WHERE {f.name} IS NOT NULL GROUP BY {f.name})) AS freq"""
+    for t, schema in schemas.CATALOG.items() for f in schema.fields
+    if _type_name(f.dataType) in ("string", "boolean"))
+
+LOOKUP_BATCHES_SQL = """
+WITH album_ids AS (SELECT artist_id, id AS item_id, row_number() OVER (PARTITION BY artist_id ORDER BY id) AS rn
+                   FROM albums WHERE artist_id IS NOT NULL AND id IS NOT NULL),
+track_ids AS (SELECT a.artist_id, t.id AS item_id,
+                     row_number() OVER (PARTITION BY a.artist_id ORDER BY a.id, t.id) AS rn
+              FROM tracks t JOIN albums a ON t.album_id = a.id WHERE a.artist_id IS NOT NULL AND t.id IS NOT NULL),
+tagged AS (SELECT 'albums' AS kind, artist_id, item_id, rn, 20 AS size FROM album_ids
+           UNION ALL SELECT 'tracks', artist_id, item_id, rn, 50 FROM track_ids
+           UNION ALL SELECT 'audio_features', artist_id, item_id, rn, 100 FROM track_ids)
+SELECT kind, artist_id, CAST((rn - 1) // size AS INTEGER) AS batch_no,
+       string_agg(item_id, ',' ORDER BY rn) AS ids, CAST(count(*) AS INTEGER) AS n
+FROM tagged GROUP BY kind, artist_id, (rn - 1) // size
+"""
+
+FEATURE_HISTOGRAMS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{c}' AS column_name, b.bin, lo + (b.bin - 1) * (hi - lo) / 20.0 AS bin_lo, lo + b.bin * (hi - lo) / 20.0 AS bin_hi,
+       (SELECT count(*) FROM audio_features
+        WHERE {c} IS NOT NULL AND least(greatest(CAST(floor((CAST({c} AS DOUBLE) - lo) / ((hi - lo) / 20.0)) AS INTEGER) + 1, 1), 20) = b.bin) AS n
+FROM (SELECT CASE WHEN min({c}) = max({c}) THEN min({c}) - 0.5 ELSE min({c}) END AS lo,
+             CASE WHEN min({c}) = max({c}) THEN max({c}) + 0.5 ELSE max({c}) END AS hi
+      FROM (SELECT CAST({c} AS DOUBLE) AS {c} FROM audio_features) WHERE {c} IS NOT NULL) s,
+     (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 21)) b
+WHERE lo IS NOT NULL""" for c in _AUDIO_NUMERIC)

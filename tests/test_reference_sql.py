@@ -40,6 +40,13 @@ CASES = [
     (ingest.normalize_albums, ref.NORMALIZE_ALBUMS_SQL, ["api_responses"]),
     (ingest.upsert_albums, ref.UPSERT_ALBUMS_SQL, CATALOG + ["api_responses"]),
     (ingest.expand_catalog, ref.EXPAND_CATALOG_SQL, ["seed_lines", "api_responses"]),
+    (analysis.parse_release_dates, ref.PARSE_RELEASE_DATES_SQL, CATALOG),
+    (analysis.clean_albums, ref.CLEAN_ALBUMS_SQL, CATALOG),
+    (analysis.albums_per_year, ref.ALBUMS_PER_YEAR_SQL, CATALOG),
+    (analysis.albums_per_year_strict, ref.ALBUMS_PER_YEAR_STRICT_SQL, CATALOG),
+    (analysis.describe_categorical, ref.DESCRIBE_CATEGORICAL_SQL, CATALOG),
+    (ingest.lookup_batches, ref.LOOKUP_BATCHES_SQL, CATALOG),
+    (analysis.feature_histograms, ref.FEATURE_HISTOGRAMS_SQL, CATALOG),
 ]
 
 
