@@ -379,3 +379,45 @@ FROM (SELECT CASE WHEN min({c}) = max({c}) THEN min({c}) - 0.5 ELSE min({c}) END
       FROM (SELECT CAST({c} AS DOUBLE) AS {c} FROM audio_features) WHERE {c} IS NOT NULL) s,
      (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 21)) b
 WHERE lo IS NOT NULL""" for c in _AUDIO_NUMERIC)
+
+
+def _grid_sql(points: str, x: str, y: str) -> str:
+    """Counts of (x, y) points on a 20 x 20 equal-width grid (constant axes widened by 0.5)."""
+    return f"""
+WITH pts AS (SELECT CAST({x} AS DOUBLE) AS x, CAST({y} AS DOUBLE) AS y FROM ({points}) WHERE {x} IS NOT NULL AND {y} IS NOT NULL),
+b AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS xl,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS xh,
+             CASE WHEN min(y) = max(y) THEN min(y) - 0.5 ELSE min(y) END AS yl,
+             CASE WHEN min(y) = max(y) THEN max(y) + 0.5 ELSE max(y) END AS yh FROM pts),
+cells AS (SELECT least(greatest(CAST(floor((x - xl) / ((xh - xl) / 20.0)) AS INTEGER) + 1, 1), 20) AS x_bin,
+                 least(greatest(CAST(floor((y - yl) / ((yh - yl) / 20.0)) AS INTEGER) + 1, 1), 20) AS y_bin
+          FROM pts, b)
+SELECT x_bin, y_bin, xl + (x_bin - 1) * (xh - xl) / 20.0 AS x_lo, xl + x_bin * (xh - xl) / 20.0 AS x_hi,
+       yl + (y_bin - 1) * (yh - yl) / 20.0 AS y_lo, yl + y_bin * (yh - yl) / 20.0 AS y_hi, count(*) AS n
+FROM cells, b GROUP BY x_bin, y_bin, xl, xh, yl, yh
+"""
+
+
+SCATTER_DENSITY_SQL = _grid_sql("SELECT followers, popularity FROM artists", "followers", "popularity")
+
+SONGS_POPULARITY_DENSITY_SQL = _grid_sql(ARTIST_TRACK_STATS_SQL, "num_songs", "avg_popularity")
+
+OUTPUT_POPULARITY_CORR_SQL = f"""
+WITH s AS ({ARTIST_TRACK_STATS_SQL}),
+u AS (SELECT CAST(num_songs AS DOUBLE) AS a, avg_popularity AS b FROM s WHERE num_songs IS NOT NULL AND avg_popularity IS NOT NULL)
+SELECT CASE WHEN count(*) >= 2 AND min(a) < max(a) AND min(b) < max(b) THEN greatest(-1.0, least(1.0, corr(a, b))) END AS r,
+       count(*) AS n_artists
+FROM u
+"""
+
+REPLAY_CRAWL_DAYS_SQL = "WITH normalized AS (" + NORMALIZE_ARTISTS_SQL + """),
+per_day AS (SELECT DISTINCT CAST(timezone('UTC', fetched_at) AS DATE) AS crawl_date, id FROM normalized WHERE id IS NOT NULL),
+first_day AS (SELECT id, min(crawl_date) AS first FROM per_day GROUP BY id),
+daily AS (SELECT p.crawl_date,
+                 count(*) FILTER (WHERE p.crawl_date = f.first AND p.id NOT IN (SELECT id FROM artists WHERE id IS NOT NULL)) AS inserted,
+                 count(*) FILTER (WHERE NOT (p.crawl_date = f.first AND p.id NOT IN (SELECT id FROM artists WHERE id IS NOT NULL))) AS updated
+          FROM per_day p JOIN first_day f ON f.id = p.id GROUP BY p.crawl_date)
+SELECT crawl_date, (SELECT count(*) FROM artists) + sum(inserted) OVER (ORDER BY crawl_date) AS rows_after,
+       inserted, updated
+FROM daily
+"""

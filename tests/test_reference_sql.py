@@ -47,6 +47,10 @@ CASES = [
     (analysis.describe_categorical, ref.DESCRIBE_CATEGORICAL_SQL, CATALOG),
     (ingest.lookup_batches, ref.LOOKUP_BATCHES_SQL, CATALOG),
     (analysis.feature_histograms, ref.FEATURE_HISTOGRAMS_SQL, CATALOG),
+    (analysis.scatter_density, ref.SCATTER_DENSITY_SQL, CATALOG),
+    (analysis.songs_popularity_density, ref.SONGS_POPULARITY_DENSITY_SQL, CATALOG),
+    (analysis.output_popularity_corr, ref.OUTPUT_POPULARITY_CORR_SQL, CATALOG),
+    (ingest.replay_crawl_days, ref.REPLAY_CRAWL_DAYS_SQL, CATALOG + ["api_responses"]),
 ]
 
 
