@@ -421,3 +421,72 @@ SELECT crawl_date, (SELECT count(*) FROM artists) + sum(inserted) OVER (ORDER BY
        inserted, updated
 FROM daily
 """
+
+_FEATURE_COLUMNS = ", ".join(f.name for f in schemas.AUDIO_FEATURES.fields)
+
+UPSERT_TRACKS_SQL = ("WITH new_albums AS (" + UPSERT_ALBUMS_SQL + "), new_artists AS (" + UPSERT_ARTISTS_SQL + "), "
+                     + _LATEST_TRACKS[len("WITH "):] + """,
+kept AS (SELECT * FROM latest
+         WHERE artist_id IN (SELECT id FROM new_artists WHERE id IS NOT NULL)
+           AND (album_id IS NULL OR album_id IN (SELECT id FROM new_albums WHERE id IS NOT NULL)))
+SELECT """ + _TRACK_COLUMNS + """ FROM tracks WHERE id IS NULL OR id NOT IN (SELECT id FROM kept)
+UNION ALL SELECT * FROM kept
+""")
+
+_FEATURE_ROWS = _elements("audio_features", "audio_features") + """,
+feature_rows AS (SELECT request_id, fetched_at, response_id, pos, e->>'$.id' AS id, """ + ", ".join(
+    f"TRY_CAST(e->>'$.{f.name}' AS {'DOUBLE' if _type_name(f.dataType) == 'double' else 'INTEGER'}) AS {f.name}"
+    for f in schemas.AUDIO_FEATURES.fields if f.name != "id") + """
+  FROM elements WHERE json_type(e) = 'OBJECT')"""
+
+UPSERT_AUDIO_FEATURES_SQL = ("WITH new_tracks AS (" + UPSERT_TRACKS_SQL + "), " + _FEATURE_ROWS + """,
+batch AS (SELECT """ + _FEATURE_COLUMNS + """ FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, response_id DESC, pos DESC) AS rn
+  FROM feature_rows WHERE id IS NOT NULL) WHERE rn = 1),
+kept AS (SELECT * FROM batch WHERE id IN (SELECT id FROM new_tracks WHERE id IS NOT NULL))
+SELECT """ + _FEATURE_COLUMNS + """ FROM audio_features WHERE id IS NULL OR id NOT IN (SELECT id FROM kept)
+UNION ALL SELECT * FROM kept
+""")
+
+FK_FILTER_AUDIO_FEATURES_SQL = ("WITH new_tracks AS (" + UPSERT_TRACKS_SQL + "), " + _FEATURE_ROWS + """
+SELECT request_id, fetched_at, pos, """ + _FEATURE_COLUMNS + """ FROM feature_rows
+WHERE id IN (SELECT id FROM new_tracks WHERE id IS NOT NULL)
+""")
+
+# Brute-force neighbour statements (every seed against every item), for checking at test scale.
+_COMPLETE = _ITEMS + """,
+complete AS (SELECT * FROM items WHERE name IS NOT NULL AND """ + " AND ".join(
+    f"{c} IS NOT NULL" for c in schemas.KNN16) + ")"
+
+_SEEDS = """seeds AS (SELECT p.playlist_id, p.title, min(i.id) AS track_id
+          FROM (SELECT DISTINCT playlist_id, title FROM playlists WHERE title IS NOT NULL) p
+          JOIN complete i ON i.name = p.title GROUP BY p.playlist_id, p.title)"""
+
+_DIST = "sqrt(" + " + ".join(f"(a.{c} - b.{c}) * (a.{c} - b.{c})" for c in schemas.KNN16) + ")"
+
+_NEIGHBOURS = "WITH " + _COMPLETE + ", " + _SEEDS + """,
+seed_items AS (SELECT DISTINCT track_id FROM seeds),
+ranked AS (SELECT s.track_id AS seed, b.id AS neighbor_id, """ + _DIST + """ AS distance,
+                  row_number() OVER (PARTITION BY s.track_id ORDER BY """ + _DIST + """, b.id) AS rank
+           FROM seed_items s JOIN complete a ON a.id = s.track_id CROSS JOIN complete b),
+top5 AS (SELECT * FROM ranked WHERE rank <= 5)"""
+
+KNN_NEIGHBORS_SQL = _NEIGHBOURS + """
+SELECT s.playlist_id, s.title, CAST(t.rank AS INTEGER) AS rank, t.neighbor_id, t.distance
+FROM seeds s JOIN top5 t ON t.seed = s.track_id
+"""
+
+RECOMMEND_KNN_KEEP_SEEDS_SQL = _NEIGHBOURS + """
+SELECT DISTINCT s.playlist_id, c.name FROM seeds s JOIN top5 t ON t.seed = s.track_id JOIN complete c ON c.id = t.neighbor_id
+"""
+
+RECOMMEND_KNN_SQL = _NEIGHBOURS + """
+SELECT DISTINCT s.playlist_id, c.name FROM seeds s JOIN top5 t ON t.seed = s.track_id JOIN complete c ON c.id = t.neighbor_id
+WHERE NOT EXISTS (SELECT 1 FROM playlists p WHERE p.playlist_id = s.playlist_id AND p.title = c.name)
+"""
+
+PLAYLIST_CENTROID_SQL = "WITH " + _COMPLETE + """,
+matched AS (SELECT DISTINCT p.playlist_id, i.* FROM playlists p JOIN complete i ON i.name = p.title)
+SELECT playlist_id, count(*) AS n_items, [""" + ", ".join(f"avg({c})" for c in schemas.COS15) + """] AS centroid
+FROM matched GROUP BY playlist_id
+"""

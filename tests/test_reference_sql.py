@@ -51,6 +51,13 @@ CASES = [
     (analysis.songs_popularity_density, ref.SONGS_POPULARITY_DENSITY_SQL, CATALOG),
     (analysis.output_popularity_corr, ref.OUTPUT_POPULARITY_CORR_SQL, CATALOG),
     (ingest.replay_crawl_days, ref.REPLAY_CRAWL_DAYS_SQL, CATALOG + ["api_responses"]),
+    (ingest.upsert_tracks, ref.UPSERT_TRACKS_SQL, CATALOG + ["api_responses"]),
+    (ingest.upsert_audio_features, ref.UPSERT_AUDIO_FEATURES_SQL, CATALOG + ["api_responses"]),
+    (ingest.fk_filter_audio_features, ref.FK_FILTER_AUDIO_FEATURES_SQL, CATALOG + ["api_responses"]),
+    (recommendations.knn_neighbors, ref.KNN_NEIGHBORS_SQL, CATALOG + ["playlists"]),
+    (recommendations.recommend_knn, ref.RECOMMEND_KNN_SQL, CATALOG + ["playlists"]),
+    (recommendations.recommend_knn_keep_seeds, ref.RECOMMEND_KNN_KEEP_SEEDS_SQL, CATALOG + ["playlists"]),
+    (recommendations.playlist_centroid, ref.PLAYLIST_CENTROID_SQL, CATALOG + ["playlists"]),
 ]
 
 
