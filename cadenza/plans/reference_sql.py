@@ -490,3 +490,49 @@ matched AS (SELECT DISTINCT p.playlist_id, i.* FROM playlists p JOIN complete i
 SELECT playlist_id, count(*) AS n_items, [""" + ", ".join(f"avg({c})" for c in schemas.COS15) + """] AS centroid
 FROM matched GROUP BY playlist_id
 """
+
+_PREP = schemas.PREP10
+_IMPUTED = "imputed AS (SELECT id, " + ", ".join(
+    f"coalesce(CAST({c} AS DOUBLE), avg(CAST({c} AS DOUBLE)) OVER ()) AS imputed_{c}" for c in _PREP) + \
+    " FROM audio_features)"
+
+IMPUTE_MEAN_SQL = "WITH " + _IMPUTED + " SELECT * FROM imputed"
+
+ASSEMBLE_FEATURES_SQL = "WITH " + _IMPUTED + " SELECT id, [" + ", ".join(f"imputed_{c}" for c in _PREP) + \
+    "] AS features FROM imputed"
+
+_SCALED_ARRAY = "[" + ", ".join(
+    f"CASE WHEN max(imputed_{c}) OVER () = min(imputed_{c}) OVER () THEN 0.5 ELSE (imputed_{c} - min(imputed_{c}) OVER ()) "
+    f"/ (max(imputed_{c}) OVER () - min(imputed_{c}) OVER ()) END" for c in _PREP) + "]"
+
+MINMAX_SCALE_SQL = "WITH " + _IMPUTED + " SELECT id, " + _SCALED_ARRAY + " AS scaled_features FROM imputed"
+
+_ZSCORES = ", ".join(
+    f"(imputed_{c} - avg(imputed_{c}) OVER ()) / nullif(stddev_samp(imputed_{c}) OVER (), 0) AS zscore_{c}"
+    for c in _PREP)
+
+ZSCORE_FEATURES_SQL = "WITH " + _IMPUTED + " SELECT id, " + _ZSCORES + " FROM imputed"
+
+PREPARE_FEATURES_SQL = "WITH " + _IMPUTED + " SELECT id, " + ", ".join(f"imputed_{c}" for c in _PREP) + ", [" + \
+    ", ".join(f"imputed_{c}" for c in _PREP) + "] AS features, " + _SCALED_ARRAY + " AS scaled_features, " + \
+    _ZSCORES + " FROM imputed"
+
+_SCALED_ITEMS = "scaled AS (SELECT id, name, " + ", ".join(
+    f"CASE WHEN max({c}) OVER () = min({c}) OVER () THEN 0.5 ELSE ({c} - min({c}) OVER ()) / "
+    f"(max({c}) OVER () - min({c}) OVER ()) END AS {c}" for c in schemas.KNN16) + " FROM complete)"
+
+CATALOGUE_NEIGHBOURS_SQL = "WITH " + _COMPLETE + ", " + _SCALED_ITEMS + """,
+ranked AS (SELECT a.id AS track_id, b.id AS neighbor_id, """ + _DIST + """ AS distance,
+                  row_number() OVER (PARTITION BY a.id ORDER BY """ + _DIST + """, b.id) AS rank
+           FROM scaled a JOIN scaled b ON a.id <> b.id)
+SELECT track_id, CAST(rank AS INTEGER) AS rank, neighbor_id, distance FROM ranked WHERE rank <= 5
+"""
+
+RECOMMEND_KNN_SCALED_SQL = "WITH " + _COMPLETE + ", " + _SCALED_ITEMS + ", " + _SEEDS + """,
+seed_items AS (SELECT DISTINCT track_id FROM seeds),
+ranked AS (SELECT s.track_id AS seed, b.id AS neighbor_id, b.name,
+                  row_number() OVER (PARTITION BY s.track_id ORDER BY """ + _DIST + """, b.id) AS rank
+           FROM seed_items s JOIN scaled a ON a.id = s.track_id CROSS JOIN scaled b)
+SELECT DISTINCT s.playlist_id, r.name FROM seeds s JOIN ranked r ON r.seed = s.track_id AND r.rank <= 5
+WHERE NOT EXISTS (SELECT 1 FROM playlists p WHERE p.playlist_id = s.playlist_id AND p.title = r.name)
+"""

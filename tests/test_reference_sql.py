@@ -58,6 +58,13 @@ CASES = [
     (recommendations.recommend_knn, ref.RECOMMEND_KNN_SQL, CATALOG + ["playlists"]),
     (recommendations.recommend_knn_keep_seeds, ref.RECOMMEND_KNN_KEEP_SEEDS_SQL, CATALOG + ["playlists"]),
     (recommendations.playlist_centroid, ref.PLAYLIST_CENTROID_SQL, CATALOG + ["playlists"]),
+    (features.impute_mean, ref.IMPUTE_MEAN_SQL, CATALOG),
+    (features.assemble_features, ref.ASSEMBLE_FEATURES_SQL, CATALOG),
+    (features.minmax_scale, ref.MINMAX_SCALE_SQL, CATALOG),
+    (features.zscore_features, ref.ZSCORE_FEATURES_SQL, CATALOG),
+    (features.prepare_features, ref.PREPARE_FEATURES_SQL, CATALOG),
+    (recommendations.catalogue_neighbours, ref.CATALOGUE_NEIGHBOURS_SQL, CATALOG),
+    (recommendations.recommend_knn_scaled, ref.RECOMMEND_KNN_SCALED_SQL, CATALOG + ["playlists"]),
 ]
 
 
