@@ -63,15 +63,6 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be opened by Python."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a file or folder exists, on any Hadoop-supported file system."""
     jvm = spark.sparkContext._jvm
@@ -92,7 +83,6 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     return rows[0][0] if rows else ""
 
 
-__all__ = ["local_session", "shared_dir", "new_work_dir", "path_exists", "write_marker", "read_marker"]
 
 
 _SHIPPED: set[str] = set()
