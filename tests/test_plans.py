@@ -39,3 +39,11 @@ def test_no_python_row_udfs(spark, sf001, job):
 def test_aggregations_are_partial_before_shuffle(spark, sf001):
     p = plan(analysis.artist_track_stats(spark, sf001))
     assert "partial_count" in p or "partial_sum" in p
+
+
+@pytest.mark.parametrize("job", [recommendations.knn_neighbors, recommendations.cosine_scores,
+                                 recommendations.catalogue_neighbours, recommendations.approx_catalogue_neighbours,
+                                 analysis.describe_numeric, ingest.lookup_batches])
+def test_no_cross_joins(spark, sf001, job):
+    p = plan(job(spark, sf001))
+    assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
