@@ -32,11 +32,11 @@ def count_words(rows: DataFrame) -> DataFrame:
 
 
 def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary_share: float = 1e-5,
-                   backoff: float = 0.4, min_documents: int = 2) -> DataFrame:
+                   backoff: float = 0.4) -> DataFrame:
     """``id``, ``n_words`` and ``score``, the mean natural log of the stupid-backoff score per word.
 
-    A word after another scores count(pair) / count(first) if at least ``min_documents`` documents
-    have the pair, else ``backoff`` times its share of all words. Pairs and words are counted over
+    A word after another scores count(pair) / count(first) if more than one document has
+    the pair, else ``backoff`` times its share of all words. Pairs and words are counted over
     all documents. Words with a share under ``vocabulary_share`` count as one rare word, so the
     vocabulary sent to the tasks has at most 1 / ``vocabulary_share`` entries.
 
@@ -74,10 +74,11 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                np.repeat(part.column(0).to_numpy(), sizes)]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["first", "word", "n", "id"])
 
-    pairs = rows.mapInArrow(run, "first int, word int, n int, id long").repartition("first", "word")
+    pairs = rows.mapInArrow(run, "first int not null, word int not null, n int not null, id long not null").repartition("first", "word")
     firsts = counts.select(F.col("word").alias("first"), F.col("total").alias("first_total"))
-    table = (pairs.groupBy("first", "word").agg(F.sum("n").alias("both"), F.count("id").alias("documents"))
-             .where(F.col("documents") >= min_documents).join(F.broadcast(firsts), "first")
+    # The table needs every column of the pairs, so that both uses have the same shuffle.
+    table = (pairs.groupBy("first", "word").agg(F.sum("n").alias("both"), F.min("id").alias("low"), F.max("id").alias("high"))
+             .where("low < high").join(F.broadcast(firsts), "first")
              .select("first", "word", F.log(F.col("both") / F.col("first_total")).alias("seen")))
     alone = F.log(F.lit(backoff) * F.col("total") / F.lit(max(total, 1)))
     scored = (pairs.join(table, ["first", "word"], "left").join(F.broadcast(counts), "word")
