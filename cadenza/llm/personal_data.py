@@ -9,13 +9,12 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadenza.llm.batches import prepare
+from cadenza.llm.batches import pieces, prepare
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 LABELS = ("none", *PATTERN_KINDS, "secret")
@@ -175,6 +174,7 @@ AROUND = re.compile(r"\S*(?:\s+\S+){0,2}")
 CONTEXT_CHARS = 200
 SEQUENCE_WORDS = 2_000
 BATCH_WORDS = 20_000
+PART_BYTES = 4 << 20
 
 
 def word_windows(text: str) -> list[tuple[int, int]]:
@@ -252,12 +252,23 @@ def outside(spans: list[Span], ranges: list[list[int]]) -> Iterator[Span]:
             yield kind, start, end
 
 
-def personal_data(docs: DataFrame, tagger: Tagger, text_col: str = "text") -> DataFrame:
+def redacted(text: str, spans: list[Span]) -> str:
+    """The text with the kind in brackets in place of each span; one that begins within another goes with it."""
+    parts, last = [], 0
+    for start, end, kind in sorted((start, end, kind) for kind, start, end in spans):
+        if start >= last:
+            parts += [text[last:start], f"[{kind}]"]
+        last = max(last, end)
+    return "".join(parts) + text[last:]
+
+
+def personal_data(docs: DataFrame, tagger: Tagger, text_col: str = "text", redact: bool = False) -> DataFrame:
     """The columns of ``docs`` and ``found``, an array of kind, start, end (code points, end exclusive) and by.
 
     Spans found by a pattern come first, per kind from left to right. Those of the CRF follow
-    where they don't overlap these. A null or empty text has an empty array. A column of
-    ``docs`` that is named found is replaced.
+    where they don't overlap these. A null or empty text has an empty array. With ``redact``
+    the kind in brackets takes the place of each span in the text; ``found`` still has the
+    places in the original. A column of ``docs`` that is named found is replaced.
     """
     spark = docs.sparkSession
     prepare(spark)
@@ -267,32 +278,20 @@ def personal_data(docs: DataFrame, tagger: Tagger, text_col: str = "text") -> Da
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("by", pa.string())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t or "" for t in batch.column(at).to_pylist()]
+        for batch in (part for whole in batches for part in pieces(whole, at, PART_BYTES)):
+            bodies = batch.column(at).to_pylist()
+            texts = [t or "" for t in bodies]
             found = []
-            for text, tagged in zip(texts, tagged_spans(texts, shared.value)):
+            for i, (text, tagged) in enumerate(zip(texts, tagged_spans(texts, shared.value))):
                 sure = pattern_spans(text)
-                found.append([{"kind": k, "start": s, "end": e, "by": by} for by, spans in
-                              (("pattern", sure), ("tagger", outside(tagged, merged(sure)))) for k, s, e in spans])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)], [*batch.schema.names, "found"])
+                more = list(outside(tagged, merged(sure)))
+                found.append([{"kind": k, "start": s, "end": e, "by": by}
+                              for by, spans in (("pattern", sure), ("tagger", more)) for k, s, e in spans])
+                if redact and found[-1]:
+                    bodies[i] = redacted(text, sure + more)
+            columns = batch.columns
+            if redact:
+                columns[at] = pa.array(bodies, columns[at].type)
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(found, kind)], [*batch.schema.names, "found"])
 
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("found", SPANS)]))
-
-
-def redacted(text_col: str, found: str = "found") -> Column:
-    """The text with every span replaced by its kind in brackets; overlapping spans by that of the first."""
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
-        out = []
-        for text, spans in zip(texts, found):
-            if text is not None and len(spans):
-                parts, last = [], 0
-                for start, end, kind in sorted((s["start"], s["end"], s["kind"]) for s in spans):
-                    if start >= last:
-                        parts += [text[last:start], f"[{kind}]"]
-                    last = max(last, end)
-                text = "".join(parts) + text[last:]
-            out.append(text)
-        return pd.Series(out)
-
-    return F.when(F.size(found) > 0, cut(F.col(text_col), F.col(found))).otherwise(F.col(text_col))
