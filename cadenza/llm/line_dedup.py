@@ -1,7 +1,8 @@
-"""Removes passages that earlier documents already have, line by line."""
+"""Removes passages that earlier documents already have, by digests of lines and their sentences."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,12 +12,25 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.batches import prepare, saved, sized
 
-UNIT_SCHEMA = "id long, line int, start int, end int, words int, digest binary"
+UNIT_SCHEMA = "id long, unit int, start int, end int, words int, digest binary"
 SPAN = "struct<start:int,end:int>"
+SENTENCE_END = re.compile(r"[.!?] ")
 
 
-def text_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every line that has a word: its document, number, code-point range, word count and digest.
+def unit_ranges(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each line, or of each sentence where a line has several."""
+    begin = 0
+    for line in text.split("\n"):
+        start = 0
+        for mark in SENTENCE_END.finditer(line):
+            yield begin + start, begin + mark.end() - 1
+            start = mark.end()
+        yield begin + start, begin + len(line)
+        begin += len(line) + 1
+
+
+def text_units(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every line or sentence that has a word: its document, number, code-point range, word count and digest.
 
     The digest (128 bits) is that of the lower-cased words with single spaces between them.
     """
@@ -27,16 +41,16 @@ def text_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         for batch in batches:
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                start = 0
-                for number, line in enumerate((text or "").split("\n")):
-                    words = line.lower().split()
+                text, number = text or "", 0
+                for start, end in unit_ranges(text):
+                    words = text[start:end].lower().split()
                     if words:
                         digest = xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "surrogatepass"))
-                        rows.append((key, number, start, start + len(line), len(words), digest))
-                    start += len(line) + 1
+                        rows.append((key, number, start, end, len(words), digest))
+                        number += 1
             columns = zip(*rows) if rows else [()] * len(kinds)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["id", "line", "start", "end", "words", "digest"])
+                                             ["id", "unit", "start", "end", "words", "digest"])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(run, UNIT_SCHEMA)
 
@@ -44,17 +58,18 @@ def text_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 25) -> DataFrame:
     """``id`` and ``removed``: the passages of each document that repeat earlier text.
 
-    Of equal lines the first by document id and line number stays. Repeats in consecutive lines
-    are one passage, and passages under ``min_words`` words stay, since headings and stock
-    phrases repeat in sound texts. Ranges are code points of the original text; each ends before
-    its last line break. Documents without such passages are not returned.
+    Units are lines, and sentences within lines, so that passages inside a paragraph are found too.
+    Of equal units the first by document id and place stays. Consecutive repeats are one passage,
+    and passages under ``min_words`` words stay, since headings and stock phrases repeat in sound
+    texts. Ranges are code points of the original text; each ends before a blank, a line break or
+    the end of the text. Documents without such passages are not returned.
     """
-    lines = saved(text_lines(docs, id_col, text_col))
-    place = F.struct("id", "line")
-    first = saved(lines.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    units = saved(text_units(docs, id_col, text_col))
+    place = F.struct("id", "unit")
+    first = saved(units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
                   .where("n > 1").drop("n"))
-    repeats = lines.join(first, "digest").where(place > F.col("first"))
-    run = F.col("line") - F.row_number().over(Window.partitionBy("id").orderBy("line"))
+    repeats = units.join(first, "digest").where(place > F.col("first"))
+    run = F.col("unit") - F.row_number().over(Window.partitionBy("id").orderBy("unit"))
     passages = (repeats.withColumn("run", run).groupBy("id", "run")
                 .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
                 .where(F.col("words") >= min_words))

@@ -52,6 +52,14 @@ def test_token_counts_across_blocks(spark, tmp_path):
         assert {(r["file"][-5], r["document"], r["start"], r["n_tokens"]) for r in rows} == want
 
 
+def test_a_passage_inside_a_paragraph_is_cut_to_its_sentences(spark):
+    passage = " ".join(f"{w}{i}." if i % 10 == 9 else f"{w}{i}" for i, w in enumerate("abcdefghij" * 6))
+    texts = [f"one begins here. {passage} and it ends", f"another start, {passage} But it goes on."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.without_repeats(docs).collect()}
+    assert got == {0: texts[0], 1: f"another start, {passage.partition('. ')[0]}. But it goes on."}
+
+
 def test_repeated_passages_go_once_and_offsets_fit(spark, odd_documents, no_documents):
     rnd = random.Random(10)
     line = lambda n: " ".join(f"w{rnd.randrange(10**6)}" for _ in range(n))
