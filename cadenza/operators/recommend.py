@@ -154,9 +154,9 @@ def recommend_cosine(playlists: DataFrame, items: DataFrame, k: int = 5, dims: l
 
 
 def catalogue_neighbours(items: DataFrame, k: int = 5, dims: list[str] = KNN16, scale: str | None = "minmax",
-                         exact: bool = True) -> DataFrame:
+                         error: float = 0.0) -> DataFrame:
     """For every item, its k nearest other items (itself excluded, identical vectors kept)."""
     items = scaled_items(items, dims, scale)
     queries = items.select(F.col("id").alias("qid"), *dims, F.col("id").alias("self_id"))
-    found = knn(items.select("id", *dims), queries, dims, k, exclude_self=True, exact=exact)
+    found = knn(items.select("id", *dims), queries, dims, k, exclude_self=True, error=error)
     return found.select(F.col("qid").alias("track_id"), "rank", "neighbor_id", "distance")

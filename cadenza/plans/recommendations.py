@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cadenza.operators import recommend as rec
 from cadenza.sources.tables import read_table
 
+# Cells beyond 1 / (1 + this) of a track's current fifth distance aren't searched by the approximate job.
+SEARCH_ERROR = 1.0
+
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.track_feature_table(read_table(spark, data_dir, "audio_features"), read_table(spark, data_dir, "tracks"))
@@ -65,5 +68,10 @@ def catalogue_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.catalogue_neighbours(_items(spark, data_dir))
 
 
+def catalogue_neighbours_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``catalogue_neighbours``, on z-scored instead of min-max scaled features."""
+    return rec.catalogue_neighbours(_items(spark, data_dir), scale="zscore")
+
+
 def approx_catalogue_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rec.catalogue_neighbours(_items(spark, data_dir), exact=False)
+    return rec.catalogue_neighbours(_items(spark, data_dir), error=SEARCH_ERROR)
