@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FULL = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
-_PARTIAL = r"^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?$"
+_FULL = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
+_PARTIAL = r"^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?\z"
 
 
 def _valid_date(y: Column, m: Column, d: Column) -> Column:

@@ -129,9 +129,12 @@ def describe_numeric(tables: dict[str, DataFrame], approximate: bool = False, ac
         q = q.select(*keys, *[F.col("__q").getItem(i).alias(n) for i, n in enumerate(names)])
     else:
         q = exact_quantiles(long_df, keys, [0.25, 0.5, 0.75], names)
-    # Every (table, column) appears in stats; q has a row only where count > 0.
-    return stats.join(F.broadcast(q), keys, "left").select(
-        *keys, "count", "mean", "std", "min", *names, "max")
+    # A column without values has a row too, with count 0.
+    spark = long_df.sparkSession
+    named = spark.createDataFrame([(t, c) for t, df in tables.items() for c in numeric_columns(df)],
+                                  "table_name string, column_name string")
+    return named.join(F.broadcast(stats), keys, "left").join(F.broadcast(q), keys, "left").select(
+        *keys, F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min", *names, "max")
 
 
 def describe_categorical(tables: dict[str, DataFrame]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cadenza.functions.casts import to_double
 from cadenza.operators import features as feat
 from cadenza.operators.joins import features_with_tracks
 from cadenza.operators.neighbours import knn
@@ -22,13 +23,30 @@ from cadenza.schemas import COS15, KNN16
 def track_feature_table(features: DataFrame, tracks: DataFrame) -> DataFrame:
     """id, name and the 16 features as doubles (explicit as 1/0); rows with any NULL dropped."""
     joined = features_with_tracks(features, tracks)
-    out = joined.select("id", "name", *[F.col(c).cast("double").alias(c) for c in KNN16])
+    out = joined.select("id", "name", *[to_double(F.col(c)).alias(c) for c in KNN16])
     complete = F.col("id").isNotNull()
     for c in ["name", *KNN16]:
         complete = complete & F.col(c).isNotNull()
     return out.filter(complete)
 
 
+def playlist_coverage(playlists: DataFrame, tracks: DataFrame, items: DataFrame) -> DataFrame:
+    """Per playlist: its distinct titles, and how many name a stored track or an item of the recommenders.
+
+    Names are reduced to distinct ones before the join, so a title that thousands of tracks
+    carry counts once.
+    """
+    stored = tracks.select(F.col("name").alias("title")).distinct().withColumn("stored", F.lit(1))
+    usable = items.select(F.col("name").alias("title")).distinct().withColumn("usable", F.lit(1))
+    titles = playlist_titles(playlists).join(stored, "title", "left").join(usable, "title", "left")
+    counts = titles.groupBy("playlist_id").agg(F.count("title").alias("n_titles"), F.count("stored").alias("n_matched"),
+                                               F.count("usable").alias("n_usable"))
+    none = F.lit(0).cast("long")
+    return playlists.select("playlist_id").distinct().join(counts, "playlist_id", "left").select(
+        "playlist_id", *(F.coalesce(c, none).alias(c) for c in ("n_titles", "n_matched", "n_usable")),
+        (F.col("n_matched") / F.col("n_titles")).alias("share_matched"), (F.col("n_usable") / F.col("n_titles")).alias("share_usable"))
+
+
 def playlist_titles(playlists: DataFrame) -> DataFrame:
     """Distinct non-NULL (playlist_id, title) pairs."""
     return playlists.filter(F.col("title").isNotNull()).select("playlist_id", "title").distinct()

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza import schemas
+from cadenza.functions.text import strip_whitespace
 from cadenza.operators import ingest as ing
 from cadenza.operators import upsert as up
+from cadenza.session import new_work_dir
 from cadenza.sources import responses as resp
 from cadenza.sources.tables import read_table
 
@@ -26,9 +28,16 @@ def decode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decoded(spark, data_dir)
 
 
-def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests that never succeeded."""
-    return resp.response_rejects(read_table(spark, data_dir, "api_responses"))
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    """Write ``frame`` to the new folder ``path`` and return what it holds."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
+def response_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Requests that never succeeded, kept as the side table ``<out_dir>/rejects``."""
+    rejects = resp.response_rejects(read_table(spark, data_dir, "api_responses"))
+    return _written(rejects, f"{out_dir or new_work_dir(spark, 'responses')}/rejects")
 
 
 def seed_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +57,14 @@ def normalize_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return ing.normalize_artists(_decoded(spark, data_dir)).drop("response_id")
 
 
+def misidentified_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist searches whose hit has another name; case, outer white space and Unicode form don't matter."""
+    found = normalize_artists(spark, data_dir)
+    plain = lambda name: F.collate(strip_whitespace(F.col(name)), "UNICODE_CI")
+    return found.filter(~F.coalesce(plain("name") == plain("seed_name"), F.lit(False))).select(
+        "request_id", "seed_name", "id", "name")
+
+
 def normalize_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     return ing.normalize_albums(_decoded(spark, data_dir)).drop("response_id")
 
@@ -97,9 +114,16 @@ def latest_record_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_batch(_decoded(spark, data_dir))
 
 
-def append_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored tracks followed by today's tracks, without key checks."""
-    return up.append_rows(read_table(spark, data_dir, "tracks"), track_batch(_decoded(spark, data_dir)))
+def append_batch(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Append today's tracks to the stored table ``table``, without key checks; its files stay as they are.
+
+    Without ``table`` a new one is made from the stored tracks.
+    """
+    if table is None:
+        table = f"{new_work_dir(spark, 'append')}/tracks"
+        read_table(spark, data_dir, "tracks").write.parquet(table)
+    track_batch(_decoded(spark, data_dir)).select(*TRACK_COLUMNS).write.mode("append").parquet(table)
+    return spark.read.parquet(table)
 
 
 # --- key-checked upserts ---------------------------------------------------------------
@@ -126,20 +150,29 @@ def _before(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {t: read_table(spark, data_dir, t) for t in schemas.CATALOG_ORDER}
 
 
-def upsert_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checked_batches(_decoded(spark, data_dir), _before(spark, data_dir))["artists"][0]
+def _upserted(spark: SparkSession, data_dir: str, name: str, out_dir: str | None) -> DataFrame:
+    """Write the new version of a table to ``<out_dir>/<name>``, and batch rows without a parent to ``quarantine``."""
+    out_dir = out_dir or new_work_dir(spark, "upsert")
+    new, _, quarantined = checked_batches(_decoded(spark, data_dir), _before(spark, data_dir))[name]
+    if name != "artists":
+        quarantined.write.parquet(f"{out_dir}/quarantine/{name}")
+    return _written(new, f"{out_dir}/{name}")
+
+
+def upsert_artists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _upserted(spark, data_dir, "artists", out_dir)
 
 
-def upsert_albums(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checked_batches(_decoded(spark, data_dir), _before(spark, data_dir))["albums"][0]
+def upsert_albums(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _upserted(spark, data_dir, "albums", out_dir)
 
 
-def upsert_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checked_batches(_decoded(spark, data_dir), _before(spark, data_dir))["tracks"][0]
+def upsert_tracks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _upserted(spark, data_dir, "tracks", out_dir)
 
 
-def upsert_audio_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checked_batches(_decoded(spark, data_dir), _before(spark, data_dir))["audio_features"][0]
+def upsert_audio_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _upserted(spark, data_dir, "audio_features", out_dir)
 
 
 def fk_filter_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

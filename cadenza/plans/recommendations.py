@@ -24,6 +24,11 @@ def track_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _items(spark, data_dir)
 
 
+def playlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each playlist's titles the catalogue and the recommenders know."""
+    return rec.playlist_coverage(_playlists(spark, data_dir), read_table(spark, data_dir, "tracks"), _items(spark, data_dir))
+
+
 def tracks_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.tracks_by_title(_playlists(spark, data_dir), read_table(spark, data_dir, "tracks"))
 

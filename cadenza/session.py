@@ -72,8 +72,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small marker file (used for commit records)."""
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    """Write a small commit record to the new path ``path``.
+
+    It is written beside its place and then renamed, so a reader finds all of it or nothing.
+    """
+    if path_exists(spark, path):
+        raise FileExistsError(path)
+    draft = f"{path}.draft-{uuid.uuid4().hex[:12]}"
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(draft)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    source = hadoop(draft)
+    if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, hadoop(path)):
+        raise OSError(f"{draft} can't be renamed to {path}")
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
@@ -83,6 +93,11 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     return rows[0][0] if rows else ""
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of what lies directly in ``folder``; none if it doesn't exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in fs.listStatus(path)) if fs.exists(path) else []
 
 
 _SHIPPED: set[str] = set()

@@ -15,16 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cadenza import schemas
 from cadenza.operators.upsert import LATEST_ORDER
-from cadenza.sources.responses import RESPONSE_COLUMNS
+from cadenza.sources.responses import decode_responses
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def response_stream(spark: SparkSession, folder: str, pattern: str = "*", files_per_trigger: int = 1) -> DataFrame:
-    """Stored responses landing in ``folder`` (files matching ``pattern``) read as a stream, file by file."""
-    return (spark.readStream.schema(schemas.API_RESPONSES).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", pattern).parquet(folder))
+def response_stream(spark: SparkSession, source: str, files_per_trigger: int = 1000) -> DataFrame:
+    """Stored responses as a stream; ``source`` is a glob pattern of Parquet files or of folders with such files."""
+    return (spark.readStream.schema(schemas.API_RESPONSES).option("maxFilesPerTrigger", files_per_trigger).parquet(source))
 
 
 def _write_versions(path: str):
@@ -33,20 +32,17 @@ def _write_versions(path: str):
     return write
 
 
-def start_decode_stream(spark: SparkSession, source: str, out_dir: str, pattern: str = "*") -> list[StreamingQuery]:
-    """Start the decoding streams: best success per request, and failed attempts to a side table.
+def start_decode_stream(spark: SparkSession, source: str, out_dir: str) -> list[StreamingQuery]:
+    """Start the decoding streams: successful responses, and failed attempts to a side table.
 
-    Returns the two running queries (decoded versions, failures).
+    Each micro-batch keeps one success per request. ``decoded_table`` picks the first of a
+    request's successes from all batches, so no response has to stay in the state store.
+    Returns the two running queries (successes, failures).
     """
-    if spark.conf.get(_STATE_STORE, None) is None:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
-    stream = response_stream(spark, source, pattern)
-    ok = stream.filter(F.col("status") == 200)
-    best = ok.groupBy("request_id").agg(
-        F.min_by(F.struct(*[F.col(c) for c in RESPONSE_COLUMNS if c != "request_id"]),
-                 F.struct("attempt", "response_id")).alias("r"))
-    decoded = best.select("request_id", *[F.col(f"r.{c}").alias(c) for c in RESPONSE_COLUMNS if c != "request_id"])
-    q1 = (decoded.writeStream.outputMode("update").foreachBatch(_write_versions(f"{out_dir}/decoded"))
+    stream = response_stream(spark, source)
+    versions = _write_versions(f"{out_dir}/decoded")
+    q1 = (stream.filter(F.col("status") == 200).writeStream
+          .foreachBatch(lambda batch, batch_id: versions(decode_responses(batch), batch_id))
           .option("checkpointLocation", f"{out_dir}/_checkpoints/decoded").start())
     failures = stream.filter(F.col("status") != 200).select("request_id", "response_id", "endpoint", "request_key",
                                                              "attempt", "status", "fetched_at")
@@ -64,7 +60,7 @@ def current_versions(spark: SparkSession, path: str, key: str) -> DataFrame:
 
 
 def decoded_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return current_versions(spark, f"{out_dir}/decoded", "request_id").select(*RESPONSE_COLUMNS)
+    return decode_responses(spark.read.parquet(f"{out_dir}/decoded").withColumn("status", F.lit(200)))
 
 
 def rejects_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -79,11 +75,11 @@ def rejects_table(spark: SparkSession, out_dir: str) -> DataFrame:
         "attempts", F.col("last.status").alias("last_status"))
 
 
-def start_track_upsert_stream(spark: SparkSession, source: str, out_dir: str, pattern: str = "*") -> StreamingQuery:
+def start_track_upsert_stream(spark: SparkSession, source: str, out_dir: str) -> StreamingQuery:
     """Keep the latest version of every track seen in successful 'tracks' responses."""
     if spark.conf.get(_STATE_STORE, None) is None:
         spark.conf.set(_STATE_STORE, _ROCKSDB)
-    stream = response_stream(spark, source, pattern)
+    stream = response_stream(spark, source)
     rows = (stream.filter((F.col("status") == 200) & (F.col("endpoint") == "tracks"))
             .select("fetched_at", "response_id",
                     F.posexplode(F.from_json("body", schemas.TRACKS_BODY)["tracks"]).alias("pos", "t"))

@@ -1,5 +1,7 @@
 """The daily load: counts add up, reloading changes nothing, resuming after a stop gives the same tables."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ def _rows(df):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_load_counts_and_tables(spark, data_root, tmp_path, scale):
     data_dir = f"{data_root}/{scale}"
-    report = {r.table_name: r for r in load.load_catalog(spark, data_dir, str(tmp_path / "store")).collect()}
+    report = {r.table_name: r for r in load.load_catalog(spark, data_dir, str(tmp_path / "store"), "daily").collect()}
     for name in schemas.CATALOG_ORDER:
         r = report[name]
         assert r.rows_after == r.rows_before + r.inserted
@@ -33,6 +35,11 @@ def test_load_counts_and_tables(spark, data_root, tmp_path, scale):
     assert changed.join(artists, changed.artist_id == artists.id, "left_anti").count() == 0
 
 
+def _stored(spark, store):
+    tables = load.stored_tables(spark, load.published_run(spark, store))
+    return {name: _rows(table) for name, table in tables.items()}
+
+
 def test_resume_and_reload_change_nothing(spark, sf001, tmp_path):
     out = str(tmp_path / "resume")
     resumed = {r.table_name: r.rows_after for r in load.resume_load_after_stop(spark, sf001, out).collect()}
@@ -40,6 +47,71 @@ def test_resume_and_reload_change_nothing(spark, sf001, tmp_path):
     assert resumed == plain
 
 
+def test_stop_after_every_table_gives_the_same_tables(spark, sf0001, tmp_path):
+    load.load_catalog(spark, sf0001, str(tmp_path / "plain"))
+    want = _stored(spark, str(tmp_path / "plain"))
+    for name in schemas.CATALOG_ORDER:
+        store = str(tmp_path / name)
+        assert not load._load(spark, sf0001, store, "day").run(stop_after=name)
+        assert load.published_run(spark, store) is None
+        # A commit record that was being written when the run stopped is not a commit.
+        (tmp_path / name / "runs" / "day" / "committed" / "tracks.draft-0").mkdir()
+        load.load_catalog(spark, sf0001, store, "day")
+        assert _stored(spark, store) == want
+
+
+def test_each_day_builds_on_the_last_one(spark, sf0001, tmp_path):
+    """Two days' responses into a store that begins without any table."""
+    responses = read_table(spark, sf0001, "api_responses")
+    cut = responses.agg(F.percentile_approx("request_id", 0.5)).first()[0]
+    for day, part in (("one", F.col("request_id") <= cut), ("two", F.col("request_id") > cut)):
+        responses.filter(part).write.parquet(str(tmp_path / day / "api_responses.parquet"))
+    store = str(tmp_path / "store")
+    first = {r.table_name: r for r in load.load_catalog(spark, str(tmp_path / "one"), store).collect()}
+    day_one = _stored(spark, store)
+    second = {r.table_name: r for r in load.load_catalog(spark, str(tmp_path / "two"), store).collect()}
+    day_two = _stored(spark, store)
+    assert all(r.rows_before == 0 for r in first.values()) and first["artists"].rows_after > 0
+    for name in schemas.CATALOG_ORDER:
+        assert second[name].rows_before == first[name].rows_after == len(day_one[name])
+        assert second[name].rows_after == len(day_two[name])
+        assert {r[0] for r in day_one[name]} <= {r[0] for r in day_two[name]}
+    assert second["artists"].inserted > 0
+    load.load_catalog(spark, str(tmp_path / "two"), store)  # the same responses again change nothing
+    assert _stored(spark, store) == day_two
+
+
+def test_refresh_runs_every_day(spark, sf0001, tmp_path):
+    days = [{(r.step, r.table_name): r.rows for r in load.daily_refresh(spark, sf0001, str(tmp_path)).collect()} for _ in range(2)]
+    assert days[0] == days[1]
+    for name in schemas.CATALOG_ORDER:
+        assert days[0]["load_catalog", name] == days[0]["export_tables", name] == days[0]["transform_catalog", name]
+
+
+def test_writing_jobs_keep_what_they_return(spark, sf0001, tmp_path):
+    before = _rows(read_table(spark, sf0001, "tracks"))
+    for name, job in (("albums", ingest.upsert_albums), ("tracks", ingest.upsert_tracks)):
+        new = _rows(job(spark, sf0001, str(tmp_path / name)))
+        assert _rows(spark.read.parquet(str(tmp_path / name / name))) == new
+        assert "reason" in spark.read.parquet(str(tmp_path / name / "quarantine" / name)).columns
+    rejects = _rows(ingest.response_rejects(spark, sf0001, str(tmp_path)))
+    assert _rows(spark.read.parquet(str(tmp_path / "rejects"))) == rejects
+    batch = _rows(ingest.latest_record_per_id(spark, sf0001))
+    table = str(tmp_path / "own")
+    spark.createDataFrame([], schemas.TRACKS).write.parquet(table)
+    assert _rows(ingest.append_batch(spark, sf0001, table)) == batch
+    assert len(ingest.append_batch(spark, sf0001, table).collect()) == 2 * len(batch)
+    assert _rows(read_table(spark, sf0001, "tracks")) == before
+
+
+def test_seeds_found_under_another_name(spark, sf001, tmp_path):
+    body = lambda name: '{"artists":{"items":[{"id":"x","name":%s}]}}' % name
+    names = [("Été ", '"e\\u0301t\\u00e9"'), ("Ete", '"Été"'), ("a b", '"ab"'), ("A", "null"), (" q", '"Q"')]
+    rows = [(i, i, "search", seed, 1, 200, datetime(2024, 1, 1), body(name)) for i, (seed, name) in enumerate(names)]
+    spark.createDataFrame(rows, schemas.API_RESPONSES).write.parquet(str(tmp_path / "api_responses.parquet"))
+    assert [r.request_id for r in ingest.misidentified_seeds(spark, str(tmp_path)).orderBy("request_id").collect()] == [1, 2, 3]
+
+
 def test_normalize_albums_assigns_latest_listing(spark, sf001):
     albums = ingest.normalize_albums(spark, sf001)
     assert albums.filter(F.col("id").isNull()).count() == 0

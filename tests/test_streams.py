@@ -29,12 +29,12 @@ def test_decode_stream_restarts_without_loss_or_repeats(spark, sf001, tmp_path):
     src, out = str(tmp_path / "landing"), str(tmp_path / "out")
     cut = responses.agg(F.percentile_approx("response_id", 0.5)).first()[0]
     _land(spark, responses, src, "a", F.col("response_id") <= cut)
-    for q in st.start_decode_stream(spark, src, out, "api_responses-*.parquet"):
+    for q in st.start_decode_stream(spark, f"{src}/api_responses-*.parquet", out):
         q.processAllAvailable()
         q.stop()
     # More responses land (including verbatim repeats of earlier rows), then the stream restarts.
     _land(spark, responses, src, "b", F.col("response_id") > cut - 5)
-    for q in st.start_decode_stream(spark, src, out, "api_responses-*.parquet"):
+    for q in st.start_decode_stream(spark, f"{src}/api_responses-*.parquet", out):
         q.processAllAvailable()
         q.stop()
     got = st.decoded_table(spark, out)
@@ -47,11 +47,11 @@ def test_track_stream_matches_batch_upsert(spark, sf001, tmp_path):
     responses = read_table(spark, sf001, "api_responses")
     src, out = str(tmp_path / "landing"), str(tmp_path / "out")
     _land(spark, responses, src, "a", F.col("response_id") % 2 == 0)
-    q = st.start_track_upsert_stream(spark, src, out, "api_responses-*.parquet")
+    q = st.start_track_upsert_stream(spark, f"{src}/api_responses-*.parquet", out)
     q.processAllAvailable()
     q.stop()
     _land(spark, responses, src, "b", F.col("response_id") % 2 == 1)
-    q = st.start_track_upsert_stream(spark, src, out, "api_responses-*.parquet")
+    q = st.start_track_upsert_stream(spark, f"{src}/api_responses-*.parquet", out)
     q.processAllAvailable()
     q.stop()
     target = read_table(spark, sf001, "tracks")
