@@ -1,8 +1,7 @@
 """Feature preparation: mean imputation, vector assembly, min-max scaling and z-scores.
 
-Column statistics are aggregated once and read back as a single scalar subquery (a one-row
-struct), which Spark evaluates once and inlines; the row-level work is a plain projection
-that stays in whole-stage code generation. Vectors are ``array<double>`` columns.
+Column statistics are aggregated once, when a job is set up, and enter the plan as constants; the
+row-level work is a plain projection that stays in whole-stage code generation. Vectors are ``array<double>`` columns.
 """
 
 from __future__ import annotations
@@ -12,12 +11,13 @@ from pyspark.sql import functions as F
 
 
 def _stats(df: DataFrame, exprs: dict[str, object]):
-    """A one-row struct of named aggregates, usable as a column in any projection."""
-    return df.agg(F.struct(*[e.alias(k) for k, e in exprs.items()]).alias("s")).scalar()
+    """Named aggregates of ``df`` from one pass, as constants for any projection."""
+    row = df.agg(*[e.alias(k) for k, e in exprs.items()]).first()
+    return {k: F.lit(row[k]) if row[k] is not None else F.lit(None).cast("double") for k in exprs}
 
 
 def imputed_stats(df: DataFrame, features: list[str]):
-    """One scalar struct with, per feature c, the statistics of imputed_c from a single pass.
+    """Constants with, per feature c, the statistics of imputed_c from a single pass.
 
     Filling NULLs with the mean leaves the mean, the minimum, the maximum and the sum of
     squared deviations unchanged; only the row count grows. So the sample deviation of

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, FractionalType, StringType
@@ -207,24 +209,40 @@ def pearson(a: str, b: str):
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r for every ordered pair of columns, each over its pairwise-complete rows.
 
-    Each row is expanded into one (pair, a, b) entry per unordered pair and aggregated by
-    pair; the expansion is consumed by the partial aggregation in the same stage, so only
-    one small buffer per pair and task is shuffled. Both directions come from one result.
+    Each task sums the moments of all pairs with matrix products over Arrow batches, on values
+    less their column's mean for accuracy, and sends one row per pair. r is NULL if a column
+    is constant over the pair's rows, and 1 for a column with itself.
     """
-    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    entries = F.array(*[F.struct(F.lit(k).alias("pair"), F.col(columns[i]).cast("double").alias("a"),
-                                 F.col(columns[j]).cast("double").alias("b"))
-                        for k, (i, j) in enumerate(pairs)])
-    sums = df.select(F.inline(entries)).groupBy("pair").agg(pearson("a", "b").alias("r"))
+    rows = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    means = np.array([m or 0.0 for m in rows.agg(*[F.avg(c) for c in columns]).first()])
+    size = len(columns)
+    sums, lows, highs = ["n", "a", "b", "aa", "bb", "ab"], ["a_low", "b_low"], ["a_high", "b_high"]
+
+    def moments(batches):
+        total, low, high = np.zeros((6, size, size)), np.full((size, size), np.inf), np.full((size, size), -np.inf)
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]) - means
+            there = ~np.isnan(x)
+            x, here = np.where(there, x, 0.0), there.astype(float)
+            one, square = x.T @ here, (x * x).T @ here
+            total += [here.T @ here, one, one.T, square, square.T, x.T @ x]
+            for j in range(size):
+                both = there & there[:, j:j + 1]
+                low[:, j] = np.minimum(low[:, j], np.where(both, x, np.inf).min(axis=0, initial=np.inf))
+                high[:, j] = np.maximum(high[:, j], np.where(both, x, -np.inf).max(axis=0, initial=-np.inf))
+        values = [*total, low, low.T, high, high.T]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size * size)), *(pa.array(v.ravel()) for v in values)],
+                                         ["pair", *sums, *lows, *highs])
+
+    schema = "pair long, " + ", ".join(f"{c} double" for c in [*sums, *lows, *highs])
+    found = rows.mapInArrow(moments, schema).groupBy("pair").agg(
+        *[F.sum(c).alias(c) for c in sums], *[F.min(c).alias(c) for c in lows], *[F.max(c).alias(c) for c in highs])
+    r = F.expr("try_divide(n * ab - a * b, sqrt(greatest(n * aa - a * a, 0)) * sqrt(greatest(n * bb - b * b, 0)))")
+    r = F.when(F.col("col_a") == F.col("col_b"), 1.0).otherwise(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
     names = df.sparkSession.createDataFrame(
-        [(k, columns[i], columns[j]) for k, (i, j) in enumerate(pairs)], "pair int, a string, b string")
-    r = F.when(F.col("a") == F.col("b"), F.when(F.col("r").isNotNull(), F.lit(1.0))).otherwise(F.col("r"))
-    # One row per pair (a bounded table); the mirrored direction is generated, not recomputed.
-    both = F.when(F.col("a") == F.col("b"), F.array(F.struct(F.col("a").alias("col_a"), F.col("b").alias("col_b")))
-                  ).otherwise(F.array(F.struct(F.col("a").alias("col_a"), F.col("b").alias("col_b")),
-                                      F.struct(F.col("b").alias("col_a"), F.col("a").alias("col_b"))))
-    return (F.broadcast(names).join(sums, "pair", "left")
-            .select(F.inline(both), r.alias("r")))
+        [(i * size + j, a, b) for i, a in enumerate(columns) for j, b in enumerate(columns)], "pair long, col_a string, col_b string")
+    return names.join(found, "pair", "left").select(
+        "col_a", "col_b", F.when((F.col("a_low") < F.col("a_high")) & (F.col("b_low") < F.col("b_high")), r).alias("r"))
 
 
 def count_by_year(dates: DataFrame, date_col: str) -> DataFrame:

@@ -3,12 +3,14 @@
 State lives in Spark's checkpointed state store (one entry per request id or track id),
 so a restarted query continues from its last committed micro-batch without losing or
 re-applying rows. Each micro-batch writes only the keys it changed, into a folder named
-by its batch id; rewriting a batch after a failure overwrites the same folder, so the
-output is idempotent. The current table is the newest version of every key.
+by its batch id and attempt; a batch that runs again after a failure adds the same rows once
+more, which readers merge. The current table is the newest version of every key.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +30,7 @@ def response_stream(spark: SparkSession, source: str, files_per_trigger: int = 1
 
 def _write_versions(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        batch.write.parquet(f"{path}/batch={batch_id}/run={uuid.uuid4().hex[:12]}")
     return write
 
 
@@ -54,7 +56,7 @@ def start_decode_stream(spark: SparkSession, source: str, out_dir: str) -> list[
 def current_versions(spark: SparkSession, path: str, key: str) -> DataFrame:
     """The newest written version of every key (versions are folders ``batch=<id>``)."""
     versions = spark.read.parquet(path)
-    cols = [c for c in versions.columns if c not in (key, "batch")]
+    cols = [c for c in versions.columns if c not in (key, "batch", "run")]
     best = versions.groupBy(key).agg(F.max_by(F.struct(*cols), "batch").alias("r"))
     return best.select(key, *[F.col(f"r.{c}").alias(c) for c in cols])
 

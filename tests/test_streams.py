@@ -6,6 +6,7 @@ from cadenza.sources.responses import decode_responses, response_rejects
 from cadenza.sources.tables import read_table
 from cadenza.operators.ingest import normalize_tracks
 from cadenza.operators.upsert import LATEST_ORDER, latest_per_key, upsert_by_key
+from cadenza.plans import streams
 from cadenza.schemas import TRACKS
 from cadenza.streaming import responses as st
 
@@ -58,3 +59,17 @@ def test_track_stream_matches_batch_upsert(spark, sf001, tmp_path):
     got = st.upserted_tracks(spark, target, out)
     batch = latest_per_key(normalize_tracks(decode_responses(responses)), TRACKS.fieldNames(), LATEST_ORDER)
     assert _rows(got) == _rows(upsert_by_key(target, batch))
+
+
+def test_streaming_jobs_read_a_file_or_a_folder(spark, sf0001, tmp_path):
+    responses = read_table(spark, sf0001, "api_responses")
+    responses.repartition(3).write.parquet(str(tmp_path / "api_responses.parquet"))
+    read_table(spark, sf0001, "tracks").write.parquet(str(tmp_path / "tracks.parquet"))
+    want = _rows(decode_responses(responses))
+    for folder in (sf0001, str(tmp_path)):
+        out = str(tmp_path / f"out-{len(folder)}")
+        for _ in range(2):  # the second call goes on from the checkpoint and finds nothing new
+            assert _rows(streams.ingest_responses_stream(spark, folder, out)) == want
+            assert _rows(spark.read.parquet(f"{out}/rejects/*").distinct()) == _rows(response_rejects(responses))
+    tracks = [_rows(streams.upsert_tracks_stream(spark, folder)) for folder in (sf0001, str(tmp_path))]
+    assert tracks[0] == tracks[1]
