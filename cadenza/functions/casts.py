@@ -19,6 +19,6 @@ def to_whole_int(col: Column, dtype: DataType) -> Column:
 
 
 def to_double(col: Column) -> Column:
-    """Parse or widen to double; failures and NaN become NULL."""
+    """Parse or widen to double; failures, NaN and infinities become NULL."""
     value = col.try_cast("double")
-    return F.when(~F.isnan(value), value)
+    return F.when(~F.isnan(value) & (F.abs(value) < float("inf")), value)

@@ -171,6 +171,27 @@ def cap_albums_tracks(albums: DataFrame, tracks: DataFrame, max_albums: int = 20
     return ranked.select("artist_id", "album_id", "album_rank", "track_id", "track_rank")
 
 
+def missing_lookups(albums: DataFrame, tracks: DataFrame, features: DataFrame) -> DataFrame:
+    """Batches of ids to request: albums and tracks that are referred to but not stored, and tracks without features.
+
+    Ids are numbered over range partitions, so each batch is a consecutive piece of the sorted ids.
+    """
+    from cadenza.operators.ranking import row_number_within
+
+    def missing(endpoint: str, size: int, wanted, stored: DataFrame) -> DataFrame:
+        ids = wanted.filter(F.col("item_id").isNotNull()).distinct()
+        return ids.join(stored.select(F.col("id").alias("item_id")), "item_id", "left_anti").select(
+            F.lit(endpoint).alias("endpoint"), F.lit(size).alias("size"), "item_id")
+
+    rows = (missing("albums", 20, tracks.select(F.col("album_id").alias("item_id")), albums)
+            .unionByName(missing("tracks", 50, features.select(F.col("id").alias("item_id")), tracks))
+            .unionByName(missing("audio_features", 100, tracks.select(F.col("id").alias("item_id")), features)))
+    numbered = row_number_within(rows, ["endpoint"], ["item_id"])
+    batches = numbered.groupBy("endpoint", F.floor((F.col("rn") - 1) / F.col("size")).alias("batch_no")).agg(
+        F.array_sort(F.collect_list("item_id")).alias("items"))
+    return batches.select("endpoint", "batch_no", F.array_join("items", ",").alias("ids"), F.size("items").alias("n"))
+
+
 def lookup_batches(albums: DataFrame, tracks: DataFrame) -> DataFrame:
     """Ordered, comma-joined id batches per artist: albums by 20, tracks by 50, audio features by 100.
 

@@ -9,6 +9,10 @@ cosine-similar to the mean vector of a playlist's matched items. Both search exa
 
 from __future__ import annotations
 
+from functools import reduce
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -17,6 +21,7 @@ from cadenza.functions.casts import to_double
 from cadenza.operators import features as feat
 from cadenza.operators.joins import features_with_tracks
 from cadenza.operators.neighbours import knn
+from cadenza.operators.ranking import row_number_within
 from cadenza.schemas import COS15, KNN16
 
 
@@ -178,3 +183,55 @@ def catalogue_neighbours(items: DataFrame, k: int = 5, dims: list[str] = KNN16,
     queries = items.select(F.col("id").alias("qid"), *dims, F.col("id").alias("self_id"))
     found = knn(items.select("id", *dims), queries, dims, k, exclude_self=True, error=error)
     return found.select(F.col("qid").alias("track_id"), "rank", "neighbor_id", "distance")
+
+
+QUERY_BLOCK = 4096  # playlists that are ranked in one pass over the items
+ITEM_BLOCK = 1024
+
+
+def withheld_title_ranks(playlists: DataFrame, items: DataFrame, dims: list[str] = COS15) -> DataFrame:
+    """Withhold the last usable title of each playlist and rank it in the whole catalogue by the others.
+
+    A title is usable if an item carries it. All items are scored by cosine similarity with the mean
+    z-scored vector of the items that the other titles name. Returns per playlist with two usable
+    titles or more: ``title``, its best ``score``, ``rank`` (1 plus the number of items that score
+    more than 1e-9 higher) and ``n_items``. Playlists are sent to the tasks in blocks of bounded
+    size, and each task returns one count per playlist.
+    """
+    spark = items.sparkSession
+    items = scaled_items(items, dims, "zscore")
+    total = items.count()
+    names = items.select(F.col("name").alias("title")).distinct()
+    usable = playlists.join(names, "title").groupBy("playlist_id", "title").agg(F.max("position").alias("position"))
+    last = usable.groupBy("playlist_id").agg(F.max_by("title", "position").alias("withheld"), F.count("*").alias("n")).filter("n > 1")
+    others = usable.join(last, "playlist_id").filter("title <> withheld")
+    vector = F.array(*[F.col(c) for c in dims])
+    length = lambda v: F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x))
+    unit = lambda v: F.transform(v, lambda x: F.coalesce(F.try_divide(x, length(v)), F.lit(0.0)))
+    wanted = last.join(playlist_centroid(others, items, dims), "playlist_id").select(
+        "playlist_id", F.col("withheld").alias("title"), unit(F.col("centroid")).alias("centre"))
+    units = items.select("name", unit(vector).alias("unit"))
+    dot = F.aggregate(F.zip_with("centre", "unit", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
+    scored = wanted.join(units.withColumnRenamed("name", "title"), "title").groupBy("playlist_id", "title").agg(
+        F.max(dot).alias("score"), F.first("centre").alias("centre"))
+    scored = row_number_within(scored.withColumn("all", F.lit(0)), ["all"], ["playlist_id"]).checkpoint(eager=True)
+
+    def higher(block: int) -> DataFrame:
+        part = scored.filter(F.floor((F.col("rn") - 1) / QUERY_BLOCK) == block).select("playlist_id", "score", "centre").toPandas()
+        shared = spark.sparkContext.broadcast((part.playlist_id.to_numpy(), part.score.to_numpy(), np.array(part.centre.to_list()).reshape(len(part), len(dims)).T))
+
+        def count(batches):
+            ids, scores, centres = shared.value
+            above = np.zeros(len(ids), int)
+            for rows in batches:
+                for start in range(0, len(rows), ITEM_BLOCK):
+                    x = np.array(rows.unit.iloc[start:start + ITEM_BLOCK].to_list())
+                    above += (x @ centres > scores + 1e-9).sum(axis=0)
+            yield pd.DataFrame({"playlist_id": ids, "above": above})
+
+        return units.select("unit").mapInPandas(count, "playlist_id long, above long")
+
+    blocks = -(-scored.count() // QUERY_BLOCK) or 1
+    above = reduce(DataFrame.union, map(higher, range(blocks))).groupBy("playlist_id").agg(F.sum("above").alias("above"))
+    return scored.join(above, "playlist_id").select("playlist_id", "title", "score", (F.col("above") + 1).alias("rank"),
+                                                    F.lit(total).cast("long").alias("n_items"))

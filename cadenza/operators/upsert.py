@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from cadenza.operators.joins import fk_semi_join
 
@@ -54,3 +55,24 @@ def keep_with_parents(batch: DataFrame, checks: list[tuple[str, DataFrame, bool]
     cols = batch.columns
     rejected = rejected.select(*cols, reason.alias("reason"))
     return kept, rejected
+
+
+def value_changes(before: DataFrame, batch: DataFrame, table_name: str) -> DataFrame:
+    """What an upsert of ``batch`` changes: a row per changed value, and one per added id.
+
+    Only the batch is compared, as all other rows stay. Numbers and texts have columns of their own.
+    """
+    stored = before.select(F.col("id"), F.struct("*").alias("old"))
+    text, number = F.lit(None).cast("string"), F.lit(None).cast("double")
+    changes = []
+    for field in batch.select(*before.columns).schema.fields:
+        old, new = F.col(f"old.{field.name}"), F.col(field.name)
+        if isinstance(field.dataType, NumericType):
+            values = [text, text, old.cast("double"), new.cast("double")]
+        else:
+            values = [old.cast("string"), new.cast("string"), number, number]
+        differs = F.col("old").isNull() if field.name == "id" else F.col("old").isNotNull() & ~old.eqNullSafe(new)
+        names = ["old_text", "new_text", "old_number", "new_number"]
+        changes.append(F.when(differs, F.struct(F.lit(field.name).alias("column_name"), *(v.alias(n) for v, n in zip(values, names)))))
+    listed = F.inline(F.filter(F.array(*changes), lambda change: change.isNotNull()))
+    return batch.join(stored, "id", "left").select(F.lit(table_name).alias("table_name"), "id", listed)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,6 +116,18 @@ def latest_record_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_batch(_decoded(spark, data_dir))
 
 
+def plan_missing_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that would close the gaps between the stored tables."""
+    return ing.missing_lookups(*(read_table(spark, data_dir, t) for t in ("albums", "tracks", "audio_features")))
+
+
+def catalog_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored value that today's load changes, and every id that it adds."""
+    before = _before(spark, data_dir)
+    kept = {name: batch for name, (_, batch, _) in checked_batches(_decoded(spark, data_dir), before).items()}
+    return reduce(DataFrame.unionByName, [up.value_changes(before[name], kept[name], name) for name in kept])
+
+
 def append_batch(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Append today's tracks to the stored table ``table``, without key checks; its files stay as they are.
 

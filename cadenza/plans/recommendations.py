@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadenza.operators import recommend as rec
+from cadenza.sources.csv import csv_folder_scan
 from cadenza.sources.tables import read_table
 
 # Cells beyond 1 / (1 + this) of a track's current fifth distance aren't searched by the approximate job.
@@ -29,6 +31,18 @@ def playlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.playlist_coverage(_playlists(spark, data_dir), read_table(spark, data_dir, "tracks"), _items(spark, data_dir))
 
 
+def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How high the cosine recommender ranks a song withheld from each playlist."""
+    return rec.withheld_title_ranks(_playlists(spark, data_dir), _items(spark, data_dir))
+
+
+def feature_table_from_csv(spark: SparkSession, tracks_folder: str, features_folder: str) -> DataFrame:
+    """The recommenders' input from folders of exported CSV files; text that states no number counts as missing."""
+    tracks = csv_folder_scan(spark, tracks_folder)
+    tracks = tracks.withColumn("explicit", F.col("explicit").try_cast("boolean").cast("int"))
+    return rec.track_feature_table(csv_folder_scan(spark, features_folder), tracks)
+
+
 def tracks_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.tracks_by_title(_playlists(spark, data_dir), read_table(spark, data_dir, "tracks"))
 
