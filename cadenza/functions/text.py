@@ -16,8 +16,3 @@ def strip_whitespace(col: Column | str) -> Column:
     """
     col = F.col(col) if isinstance(col, str) else col
     return F.regexp_replace(col, F.lit(_OUTER_SPACE), F.lit(""))
-
-
-def join_ids(ids: Column, sep: str = ",") -> Column:
-    """Comma-join an array of ids, as lookup requests take them."""
-    return F.array_join(ids, sep)

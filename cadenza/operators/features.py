@@ -57,26 +57,11 @@ def feature_moments(df: DataFrame, features: list[str]) -> DataFrame:
         for c in features])))
 
 
-def assemble(columns: list) -> object:
-    """Pack columns, in order, into an ``array<double>``."""
-    return F.array(*[F.col(c).cast("double") if isinstance(c, str) else c.cast("double") for c in columns])
-
-
 def assemble_features(df: DataFrame, features: list[str], keep: list[str] = ("id",)) -> DataFrame:
     imputed = imputed_columns(df, features)
     return df.select(*keep, F.array(*[imputed[c] for c in features]).alias("features"))
 
 
-def minmax_scale_array(df: DataFrame, col: str, size: int, out: str = "scaled_features") -> DataFrame:
-    """Per position j: (x - min_j) / (max_j - min_j), or 0.5 where max_j = min_j."""
-    elems = [F.col(col).getItem(j) for j in range(size)]
-    st = _stats(df, {**{f"lo{j}": F.min(e) for j, e in enumerate(elems)},
-                     **{f"hi{j}": F.max(e) for j, e in enumerate(elems)}})
-    scaled = [F.when(st[f"hi{j}"] == st[f"lo{j}"], F.lit(0.5)).otherwise(
-        (e - st[f"lo{j}"]) / (st[f"hi{j}"] - st[f"lo{j}"])) for j, e in enumerate(elems)]
-    return df.withColumn(out, F.array(*scaled))
-
-
 def _scaled(x, lo, hi):
     return F.when(hi == lo, F.lit(0.5)).otherwise((x - lo) / (hi - lo))
 

@@ -11,6 +11,7 @@ from cadenza import schemas
 from cadenza.functions.text import strip_whitespace
 from cadenza.operators import ingest as ing
 from cadenza.operators import upsert as up
+from cadenza.operators.clean import project_columns
 from cadenza.session import new_work_dir
 from cadenza.sources import responses as resp
 from cadenza.sources.tables import read_table
@@ -136,7 +137,7 @@ def append_batch(spark: SparkSession, data_dir: str, table: str | None = None) -
     if table is None:
         table = f"{new_work_dir(spark, 'append')}/tracks"
         read_table(spark, data_dir, "tracks").write.parquet(table)
-    track_batch(_decoded(spark, data_dir)).select(*TRACK_COLUMNS).write.mode("append").parquet(table)
+    project_columns(track_batch(_decoded(spark, data_dir)), TRACK_COLUMNS).write.mode("append").parquet(table)
     return spark.read.parquet(table)
 
 

@@ -13,7 +13,7 @@ from cadenza.functions.dates import parse_partial_date, parse_strict_date
 from cadenza.functions.text import strip_whitespace
 from cadenza.functions.vectors import cosine_similarity
 from cadenza.operators import features as feat
-from cadenza.operators import ingest, joins, profile, upsert
+from cadenza.operators import clean, ingest, joins, profile, upsert
 from cadenza.operators.neighbours import knn
 from cadenza.operators.ranking import row_number_within
 from cadenza.sources.html import first_table_rows
@@ -149,7 +149,7 @@ def test_knn_matches_brute_force(spark, exclude_self):
     queries = sdf.limit(60).select(F.col("id").alias("qid"), *dims, F.col("id").alias("self_id"))
     qpd = items.head(60).rename(columns={"id": "qid"})
     # A small target cell forces many cells, sub-blocks and the second pass.
-    got = knn(sdf, queries, dims, 5, exclude_self=exclude_self, target_cell=50).toPandas()
+    got = knn(sdf, queries, dims, 5, exclude_self=exclude_self, cell_size=50).toPandas()
     want = _brute(items, qpd, dims, 5, exclude_self)
     for qid, exp in want.items():
         g = got[got.qid == qid].sort_values("rank")
@@ -201,8 +201,22 @@ def test_knn_with_a_third_of_items_identical(spark):
     sdf = spark.createDataFrame(items)
     qpd = items.iloc[[0, 1, 3, 300, 301]].rename(columns={"id": "qid"})
     queries = spark.createDataFrame(qpd).withColumn("self_id", F.col("qid"))
-    got = knn(sdf, queries, dims, 5, exclude_self=True, target_cell=40).toPandas()
+    got = knn(sdf, queries, dims, 5, exclude_self=True, cell_size=40).toPandas()
     want = _brute(items, qpd, dims, 5, True)
     for qid, exp in want.items():
         g = got[got.qid == qid].sort_values("rank")
         assert list(g.neighbor_id) == [e[0] for e in exp], qid
+
+
+def test_projections_refuse_unknown_columns(spark):
+    rows = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
+    assert clean.project_columns(rows, ["c", "a"]).columns == ["c", "a"] and clean.drop_columns(rows, ["b"]).columns == ["a", "c"]
+    for operator in (clean.project_columns, clean.drop_columns):
+        with pytest.raises(ValueError, match="unknown"):
+            operator(rows, ["a", "x"])
+
+
+def test_dates_refuse_a_line_break(spark):
+    rows = spark.createDataFrame([("2001-02-03\n",), ("2001\n",), ("2001-02-03",)], "d string")
+    got = rows.select(parse_strict_date("d"), parse_partial_date("d")).collect()
+    assert [tuple(x is None for x in r) for r in got] == [(True, True), (True, True), (False, False)]
