@@ -79,8 +79,3 @@ def numeric_columns(df: DataFrame) -> list[str]:
 def select_numeric(df: DataFrame) -> DataFrame:
     """Keep only integer and floating-point columns, in table order."""
     return df.select(*numeric_columns(df))
-
-
-def drop_missing(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
-    """Drop rows with any NULL (or NaN) among ``subset`` (default: all columns)."""
-    return df.na.drop("any", subset=subset)

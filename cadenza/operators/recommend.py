@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 
 from cadenza.functions.casts import to_double
 from cadenza.operators import features as feat
-from cadenza.operators.clean import drop_columns, drop_missing
+from cadenza.operators.clean import drop_columns
 from cadenza.operators.joins import features_with_tracks
 from cadenza.operators.neighbours import knn
 from cadenza.operators.ranking import row_number_within
@@ -30,7 +30,10 @@ def track_feature_table(features: DataFrame, tracks: DataFrame) -> DataFrame:
     """id, name and the 16 features as doubles (explicit as 1/0); rows with any NULL dropped."""
     joined = drop_columns(features_with_tracks(features, tracks), ["artist_id", "album_id", "disc_number", "external_urls", "duration_ms_y"])
     out = joined.select("id", "name", *[to_double(F.col(c)).alias(c) for c in KNN16])
-    return drop_missing(out)
+    complete = F.col("id").isNotNull()
+    for c in ["name", *KNN16]:
+        complete = complete & F.col(c).isNotNull()
+    return out.filter(complete)
 
 
 def playlist_coverage(playlists: DataFrame, tracks: DataFrame, items: DataFrame) -> DataFrame:
