@@ -14,11 +14,15 @@ from pyspark.sql.types import NumericType
 from cadenza.operators.joins import fk_semi_join
 
 
-def latest_per_key(batch: DataFrame, columns: list[str], order: list[str], key: str = "id") -> DataFrame:
-    """One row per non-NULL key: the row with the largest ``order`` tuple, all its values (NULLs included)."""
-    best = batch.filter(F.col(key).isNotNull()).groupBy(key).agg(
+def latest_per_key(batch: DataFrame, columns: list[str], order: list[str], key: str = "id",
+                   within: list[str] = ()) -> DataFrame:
+    """One row per non-NULL key: the row with the largest ``order`` tuple, all its values (NULLs included).
+
+    With columns in ``within``, one row per key for each of their values.
+    """
+    best = batch.filter(F.col(key).isNotNull()).groupBy(*within, key).agg(
         F.max_by(F.struct(*[F.col(c) for c in columns if c != key]), F.struct(*order)).alias("r"))
-    return best.select(key, *[F.col(f"r.{c}").alias(c) for c in columns if c != key])
+    return best.select(*within, key, *[F.col(f"r.{c}").alias(c) for c in columns if c != key])
 
 
 LATEST_ORDER = ["fetched_at", "response_id", "pos"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.operators import features as feat
+from cadenza.operators.clusters import cluster_vectors
 from cadenza.schemas import PREP10
 from cadenza.sources.tables import read_table
 
@@ -35,3 +36,8 @@ def zscore_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.prepare_features(_features(spark, data_dir), PREP10)
+
+
+def cluster_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight groups of tracks with similar sound, by their min-max scaled features."""
+    return cluster_vectors(prepare_features(spark, data_dir), "scaled_features", len(PREP10))
