@@ -11,7 +11,7 @@ from cadenza.functions.vectors import array_elements, euclidean_distance
 from cadenza.session import shared_dir
 
 
-def cluster_vectors(rows: DataFrame, vector: str, size: int, k: int = 8, starts: int = 5, id_col: str = "id") -> DataFrame:
+def cluster_vectors(rows: DataFrame, vector: str, size: int, k: int = 8, starts: int = 3, id_col: str = "id") -> DataFrame:
     """The id, ``cluster`` (from 0) and ``distance`` to the cluster's mean of each row, by k-means.
 
     Equal vectors are counted first and enter the search as one weighted point, so they share a
@@ -27,7 +27,7 @@ def cluster_vectors(rows: DataFrame, vector: str, size: int, k: int = 8, starts:
     none = rows.select(id_col, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance")).limit(0)
     if points.isEmpty():
         return none
-    search = KMeans(k=k, maxIter=200, tol=1e-5, featuresCol="point", predictionCol="found", weightCol="weight")
+    search = KMeans(k=k, maxIter=200, tol=1e-3, featuresCol="point", predictionCol="found", weightCol="weight")
     models = [search.copy({search.seed: seed}).fit(points) for seed in range(starts)]
     best = min(models, key=lambda m: (-sum(n > 0 for n in m.summary.clusterSizes), m.summary.trainingCost))
 
