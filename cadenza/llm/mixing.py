@@ -2,93 +2,139 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.batches import saved
+from cadenza.llm.batches import saved, sized
+from cadenza.session import new_work_dir
 
 OTHER = "(other)"
 
 
-def rake(tokens: np.ndarray, targets: Sequence[np.ndarray], rounds: int = 200, tolerance: float = 1e-9) -> np.ndarray:
-    """Scale a table of token counts until its margins are the target shares (iterative proportional fitting).
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` from new files. Unlike a checkpoint these have a size of their own, where estimates multiply with each join of a loop."""
+    path = new_work_dir(df.sparkSession, "mixing")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    Empty cells stay empty. Where they make the targets impossible, the last round's table is returned.
+
+def property_goals(cells: DataFrame, temper: Mapping[str, float], size: float | None, run_out: float = 0.01) -> tuple[DataFrame, float]:
+    """The tokens wanted of each value (``property``, ``value``, ``goal`` and whether that is ``all``), and their sum.
+
+    No value has a goal over the ``tokens`` it has; what it lacks is spread over the others of its property
+    by their targets. Without a ``size``, the sample is as large as it can be while the values that
+    run out have at most the share ``run_out`` of all tokens, so a tiny one can't make it small.
+    """
+    named = F.explode(F.array(*(F.struct(F.lit(c).alias("property"), F.col(c).alias("value")) for c in temper))).alias("v")
+    sums = saved(cells.select(named, "tokens").groupBy("v").agg(F.sum("tokens").alias("tokens")).select("v.*", "tokens"))
+
+    def by_property(numbers: Mapping[str, float]) -> Column:
+        return F.element_at(F.create_map(*(F.lit(x) for c in temper for x in (c, float(numbers[c])))), F.col("property"))
+
+    raised = F.pow("tokens", by_property(temper))
+    scales = {r[0]: r[1] for r in sums.groupBy("property").agg(F.sum(raised)).collect()}
+    if not scales:
+        return sums.select("property", "value", F.col("tokens").alias("goal"), F.lit(True).alias("all")), 0.0
+    sums = sums.withColumn("target", raised / by_property(scales))
+    total = sums.where(F.col("property") == next(iter(temper))).agg(F.sum("tokens")).first()[0]
+    if size is None:
+        limit = F.col("tokens") / F.col("target")  # the size at which a value runs out
+        steps = sums.groupBy("property", F.floor(F.log(limit) * 64).alias("step")).agg(F.min(limit), F.sum("tokens")).collect()
+        size, gone = total, dict.fromkeys(temper, 0.0)
+        for name, _, least, tokens in sorted(steps):
+            if gone[name] <= run_out * total < gone[name] + tokens:
+                size = min(size, least)
+            gone[name] += tokens
+    size = min(size, total)
+    factors, spent = dict.fromkeys(temper, size), None
+    while True:
+        empty = F.col("tokens") <= F.col("target") * by_property(factors) * (1 + 1e-12)
+        found = {r[0]: r[1:] for r in sums.groupBy("property").agg(
+            F.sum(F.when(empty, F.col("tokens")).otherwise(0.0)), F.sum(F.when(empty, 0.0).otherwise(F.col("target"))),
+            F.count_if(empty)).collect()}
+        if spent == (spent := {c: n for c, (_, _, n) in found.items()}):
+            break
+        factors = {c: max(factors[c], (size - used) / rest) if rest > 0 else factors[c] for c, (used, rest, _) in found.items()}
+    return sums.select("property", "value", F.when(empty, F.col("tokens")).otherwise(F.col("target") * by_property(factors)).alias("goal"),
+                       empty.alias("all")), size
+
+
+def rake(cells: DataFrame, goals: Mapping[str, DataFrame], rate: float, rounds: int = 100, tolerance: float = 1e-7) -> DataFrame:
+    """``cells`` with the ``probability`` at which the tokens of each value sum up to its goal.
+
+    Iterative proportional fitting with probabilities of at most 1: each round takes the properties in
+    turn, sums the cells by value and scales those that are still under 1. ``goals`` has for
+    each property its values, their ``goal`` and whether ``all`` of the value is wanted. Where empty or
+    full cells make the goals impossible, the last round's table is returned. ``rate`` is the first guess.
     """
-    table = tokens / max(tokens.sum(), 1)
+    tokens, part = F.col("tokens"), F.least(F.col("rate"), F.lit(1.0))
+    goals = {name: stored(goal) for name, goal in goals.items()}
+    cells = cells.withColumn("rate", F.lit(rate))
+    for name, goal in goals.items():
+        cells = cells.join(goal.select(name, "all"), name).withColumn(
+            "rate", F.when(F.col("all"), float("inf")).otherwise(F.col("rate"))).drop("all")
+    cells = stored(cells)
     for _ in range(rounds):
-        before = table
-        for axis, target in enumerate(targets):
-            margin = table.sum(tuple(a for a in range(table.ndim) if a != axis))
-            factor = np.divide(target, margin, out=np.zeros_like(margin), where=margin > 0)
-            table = table * factor.reshape([-1 if a == axis else 1 for a in range(table.ndim)])
-        if np.abs(table - before).max(initial=0) < tolerance:
+        after = cells.withColumn("before", part)
+        for name, goal in goals.items():
+            full, free, wanted = F.col("full"), F.col("free"), F.col("goal")
+            # A Newton step; it can't be taken where the full cells alone are too many.
+            factor = F.when((free > 0) & (wanted > full), (wanted - full) / free).otherwise(wanted / (full + free))
+            sums = after.groupBy(name).agg(F.sum(F.when(F.col("rate") >= 1, tokens).otherwise(0.0)).alias("full"),
+                                           F.sum(F.when(F.col("rate") < 1, tokens * F.col("rate")).otherwise(0.0)).alias("free"))
+            factors = sums.join(goal, name).select(name, factor.alias("factor"))
+            after = after.join(factors, name).withColumn("rate", F.col("rate") * F.col("factor")).drop("factor")
+        after = stored(after)
+        moved, total = after.agg(F.sum(tokens * F.abs(part - F.col("before"))), F.sum(tokens * part)).first()
+        cells = after.drop("before")
+        if not moved or moved <= tolerance * total:
             break
-    return table
+    return cells.withColumn("probability", part).drop("rate")
 
 
-def sampling_rates(docs: DataFrame, tokens: str, temper: Mapping[str, float], min_share: float = 0.005) -> DataFrame:
-    """A row for each combination of the properties in ``temper``, with its ``weight`` and ``probability``.
+def sampling_rates(cells: DataFrame, temper: Mapping[str, float], size: float | None = None) -> DataFrame:
+    """A row for each combination of the properties in ``temper`` that has ``tokens``, with its ``weight`` and ``probability``.
 
     The target share of a value is its share of all tokens to the power in ``temper``, scaled
-    to a sum of 1: 1 keeps the shares and 0 makes all values equal. Values with under
-    ``min_share`` of the tokens are one value, ``OTHER``, so each property has at most
-    1 / ``min_share`` + 1 of them, and only this bounded table reaches the driver. ``weight`` is
-    the target over the actual share, and the probability is the weight over the largest one.
+    to a sum of 1: 1 keeps the shares and 0 makes all values equal. ``size`` is the wanted number
+    of tokens (see ``property_goals``). ``weight`` is the share in the sample over the actual share.
     """
-    sums = saved(docs.groupBy(*temper).agg(F.sum(tokens).cast("double").alias("tokens")))
-    total = sums.agg(F.sum("tokens")).first()[0] or 0.0
-    names = {c: [r[0] for r in sums.groupBy(c).agg(F.sum("tokens").alias("t"))
-                 .where((F.col("t") > 0) & (F.col("t") >= min_share * total)).select(c).orderBy(c).collect()] for c in temper}
-    folded = sums.select(*(folded_value(c, names[c]).alias(c) for c in temper), "tokens")
-    cells = folded.groupBy(*temper).agg(F.sum("tokens").alias("tokens")).collect()
-    values = {c: [*names[c], OTHER] for c in temper}
-    table = np.zeros([len(v) for v in values.values()])
-    for cell in cells:
-        table[tuple(values[c].index(cell[c]) for c in temper)] = cell["tokens"]
-    targets = []
-    for axis, power in enumerate(temper.values()):
-        margin = table.sum(tuple(a for a in range(table.ndim) if a != axis)) / max(total, 1)
-        share = np.where(margin > 0, margin ** power, 0)
-        targets.append(share / max(share.sum(), 1e-300))
-    weights = np.divide(rake(table, targets) * total, table, out=np.zeros_like(table), where=table > 0)
-    top = float(weights.max(initial=0)) or 1.0
-    rows = []
-    for cell in cells:
-        weight = float(weights[tuple(values[c].index(cell[c]) for c in temper)])
-        rows.append((*(cell[c] for c in temper), weight, weight / top))
-    return docs.sparkSession.createDataFrame(rows, ", ".join([*(f"`{c}` string" for c in temper), "weight double", "probability double"]))
-
-
-def folded_value(column: str, names: Sequence[str]) -> Column:
-    return F.when(F.col(column).isin(list(names)), F.col(column)).otherwise(OTHER)
+    cells = saved(cells.where("tokens > 0").withColumn("tokens", F.col("tokens").cast("double")))
+    total = cells.agg(F.sum("tokens")).first()[0] or 1.0
+    goals, size = property_goals(cells, temper, size)
+    parts = {c: goals.where(F.col("property") == c).select(F.col("value").alias(c), "goal", "all") for c in temper}
+    rates = rake(cells, parts, size / total)
+    return rates.select(*temper, (F.col("probability") * F.lit(total / (size or 1.0))).alias("weight"), "probability")
 
 
 def mix(docs: DataFrame, properties: Mapping[str, tuple[Column, float]], tokens: Column, id_col: str = "doc_id",
-        min_share: float = 0.005, seed: int = 7) -> DataFrame:
+        min_share: float = 0.005, seed: int = 7, size: float | None = None) -> DataFrame:
     """A sample of ``docs`` whose tokens have the target shares of all ``properties`` at once.
 
     ``properties`` maps a name to a column and the power of its target (see ``sampling_rates``),
-    and ``tokens`` counts a document's tokens. Every document is drawn by itself with the
+    ``tokens`` counts a document's tokens, and ``size`` is the wanted sum of them. Every document is drawn by itself with the
     probability of its combination, from a hash of its id and ``seed``, so a task that runs again
     draws the same ones. Returns the columns of ``docs`` and the struct ``mixing``: the
     properties, ``tokens``, ``weight`` and ``probability``. A null property is a value of its own,
-    shown as ''. Documents without tokens aren't drawn if their combination has none at all.
+    shown as ''; values with under ``min_share`` of the tokens are one value, ``OTHER``. Documents without
+    tokens aren't drawn if their combination has none at all.
     """
     values = {name: F.coalesce(column.cast("string"), F.lit("")) for name, (column, _) in properties.items()}
     temper = {name: power for name, (_, power) in properties.items()}
-    small = saved(docs.select(*(v.alias(name) for name, v in values.items()), tokens.alias("tokens"))
+    cells = saved(docs.select(*(v.alias(name) for name, v in values.items()), tokens.alias("tokens"))
                   .groupBy(*values).agg(F.sum("tokens").alias("tokens")))
-    rates = sampling_rates(small, "tokens", temper, min_share)
-    kept = {c: [r[0] for r in rates.select(c).distinct().collect()] for c in temper}
-    marked = docs.withColumn("mixing", F.struct(*(F.when(v.isin(kept[n]), v).otherwise(OTHER).alias(n) for n, v in values.items()),
-                                                tokens.cast("long").alias("tokens")))
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    kept = {c: [r[0] for r in cells.groupBy(c).agg(F.sum("tokens").alias("t")).where(F.col("t") >= min_share * total).collect()]
+            for c in temper}
+    values = {c: F.when(v.isin(kept[c]), v).otherwise(OTHER) for c, v in values.items()}
+    cells = cells.select(*(F.when(F.col(c).isin(kept[c]), F.col(c)).otherwise(OTHER).alias(c) for c in temper), "tokens")
+    rates = saved(sampling_rates(cells.groupBy(*temper).agg(F.sum("tokens").alias("tokens")), temper, size))
+    marked = docs.withColumn("mixing", F.struct(*(v.alias(name) for name, v in values.items()), tokens.cast("long").alias("tokens")))
     rates = rates.select(F.struct(*temper).alias("mixing_cell"), F.struct("weight", "probability").alias("mixing_rate"))
     cell = F.struct(*(F.col(f"mixing.{name}").alias(name) for name in temper))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) / F.lit(float(1 << 53))
-    drawn = marked.join(F.broadcast(rates), cell == F.col("mixing_cell")).where(draw < F.col("mixing_rate.probability"))
+    drawn = marked.join(sized(rates), cell == F.col("mixing_cell")).where(draw < F.col("mixing_rate.probability"))
     mixing = F.struct("mixing.*", "mixing_rate.*").alias("mixing")
     return drawn.select(*(c for c in docs.columns if c != "mixing"), mixing)

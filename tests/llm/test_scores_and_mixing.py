@@ -45,14 +45,30 @@ def test_scores_match_brute_force(spark, odd_documents, no_documents):
     assert backoff_scores(no_documents).count() == 0
 
 
-def test_raking_meets_all_margins():
+def test_raking_meets_all_margins(spark):
     rng = np.random.default_rng(5)
     table = rng.random((4, 3, 2)) * 100
-    targets = [np.array([0.4, 0.3, 0.2, 0.1]), np.array([0.5, 0.25, 0.25]), np.array([0.9, 0.1])]
-    raked = mixing.rake(table, targets)
-    for axis, target in enumerate(targets):
-        assert np.allclose(raked.sum(tuple(a for a in range(3) if a != axis)), target, atol=1e-6)
-    assert mixing.rake(np.zeros((2, 2)), [np.array([0.5, 0.5])] * 2).sum() == 0
+    targets = {"a": [0.4, 0.3, 0.2, 0.1], "b": [0.5, 0.25, 0.25], "c": [0.9, 0.1]}
+    cells = spark.createDataFrame([(*map(int, i), float(n)) for i, n in np.ndenumerate(table)], "a int, b int, c int, tokens double")
+    for size in (100.0, 0.3 * float(table.sum())):  # in the larger sample, some cells are drawn whole
+        goals = {c: spark.createDataFrame([(i, t * size, False) for i, t in enumerate(target)], f"{c} int, goal double, all boolean")
+                 for c, target in targets.items()}
+        raked = mixing.rake(cells, goals, size / float(table.sum())).cache()
+        assert raked.agg(F.max("probability")).first()[0] <= 1
+        for c, target in targets.items():
+            sums = raked.groupBy(c).agg(F.sum(F.col("tokens") * F.col("probability"))).orderBy(c).collect()
+            assert np.allclose([r[1] / size for r in sums], target, atol=1e-6)
+
+
+def test_a_tiny_value_does_not_thin_out_the_sample(spark):
+    rows = [(i, "ab"[i % 3 == 0], "xy"[i % 5 == 0]) for i in range(20_000)]
+    properties = {"source": (F.col("source"), 0.7), "lang": (F.col("lang"), 0.0)}
+    sizes = []
+    for extra in ([], [(-1, "a", None)]):
+        docs = spark.createDataFrame(rows + extra, "doc_id long, source string, lang string")
+        sizes.append(mixing.mix(docs, properties, F.lit(1)).count())
+        assert abs(mixing.mix(docs, properties, F.lit(1), size=5000).count() - 5000) < 300
+    assert sizes[0] > 7000 and sizes[1] > 0.9 * sizes[0]
 
 
 def test_sample_has_the_target_shares(spark, odd_documents, no_documents):
