@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from cadenza.llm.batches import saved, sized
 from cadenza.session import new_work_dir
 
-OTHER = "(other)"
-
 
 def stored(df: DataFrame) -> DataFrame:
     """``df`` from new files. Unlike a checkpoint these have a size of their own, where estimates multiply with each join of a loop."""
@@ -110,27 +108,21 @@ def sampling_rates(cells: DataFrame, temper: Mapping[str, float], size: float |
 
 
 def mix(docs: DataFrame, properties: Mapping[str, tuple[Column, float]], tokens: Column, id_col: str = "doc_id",
-        min_share: float = 0.005, seed: int = 7, size: float | None = None) -> DataFrame:
+        seed: int = 7, size: float | None = None) -> DataFrame:
     """A sample of ``docs`` whose tokens have the target shares of all ``properties`` at once.
 
     ``properties`` maps a name to a column and the power of its target (see ``sampling_rates``),
-    ``tokens`` counts a document's tokens, and ``size`` is the wanted sum of them. Every document is drawn by itself with the
-    probability of its combination, from a hash of its id and ``seed``, so a task that runs again
-    draws the same ones. Returns the columns of ``docs`` and the struct ``mixing``: the
+    ``tokens`` counts a document's tokens, and ``size`` is the wanted sum of them. Every document
+    is drawn by itself with the probability of its combination, from a hash of its id and
+    ``seed``, so a task that runs again draws the same ones. Returns the columns of ``docs`` and the struct ``mixing``: the
     properties, ``tokens``, ``weight`` and ``probability``. A null property is a value of its own,
-    shown as ''; values with under ``min_share`` of the tokens are one value, ``OTHER``. Documents without
-    tokens aren't drawn if their combination has none at all.
+    shown as ''. Documents without tokens aren't drawn if their combination has none at all.
     """
     values = {name: F.coalesce(column.cast("string"), F.lit("")) for name, (column, _) in properties.items()}
     temper = {name: power for name, (_, power) in properties.items()}
     cells = saved(docs.select(*(v.alias(name) for name, v in values.items()), tokens.alias("tokens"))
                   .groupBy(*values).agg(F.sum("tokens").alias("tokens")))
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    kept = {c: [r[0] for r in cells.groupBy(c).agg(F.sum("tokens").alias("t")).where(F.col("t") >= min_share * total).collect()]
-            for c in temper}
-    values = {c: F.when(v.isin(kept[c]), v).otherwise(OTHER) for c, v in values.items()}
-    cells = cells.select(*(F.when(F.col(c).isin(kept[c]), F.col(c)).otherwise(OTHER).alias(c) for c in temper), "tokens")
-    rates = saved(sampling_rates(cells.groupBy(*temper).agg(F.sum("tokens").alias("tokens")), temper, size))
+    rates = saved(sampling_rates(cells, temper, size))
     marked = docs.withColumn("mixing", F.struct(*(v.alias(name) for name, v in values.items()), tokens.cast("long").alias("tokens")))
     rates = rates.select(F.struct(*temper).alias("mixing_cell"), F.struct("weight", "probability").alias("mixing_rate"))
     cell = F.struct(*(F.col(f"mixing.{name}").alias(name) for name in temper))

@@ -71,6 +71,16 @@ def test_a_tiny_value_does_not_thin_out_the_sample(spark):
     assert sizes[0] > 7000 and sizes[1] > 0.9 * sizes[0]
 
 
+def test_small_values_are_balanced_against_each_other(spark):
+    rows = [(i, f"site{i % 300 if i % 2 else i % 300 // 10 * 10}") for i in range(60_000)]  # each site has under 2% of the tokens
+    docs = spark.createDataFrame(rows, "doc_id long, source string")
+    cells = docs.groupBy("source").agg(F.count("*").alias("tokens"))
+    rates = mixing.sampling_rates(cells, {"source": 0.0}, size=20_000).join(cells, "source").collect()
+    assert len(rates) == cells.count() > 100
+    assert all(abs(r["tokens"] * r["probability"] - 20_000 / len(rates)) < 0.01 for r in rates)
+    assert mixing.mix(docs, {"source": (F.col("source"), 0.0)}, F.lit(1)).select("mixing.source").distinct().count() == len(rates)
+
+
 def test_sample_has_the_target_shares(spark, odd_documents, no_documents):
     rnd = random.Random(12)
     rows = [(i, rnd.choices(["big", "mid", None], [80, 15, 5])[0], rnd.choice("xxxy"), rnd.randrange(1, 9)) for i in range(20_000)]
