@@ -2,43 +2,47 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from itertools import repeat
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.batches import LOWER, pieces, prepare, saved, utf8
 
-BEGIN, RARE = 0, 1  # ids of the place before a text and of all words outside the vocabulary
+BEGIN = 0  # id of the place before a text
 PART_BYTES = 4 << 20
 
 
+def word_ids(words: Iterable[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word, so that tasks need no common vocabulary."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64).view(np.int64)
+
+
 def count_words(rows: DataFrame) -> DataFrame:
-    """``word`` (bytes) and ``n`` over all texts, summed in each task before the shuffle."""
+    """``word`` (its id) and ``n`` over all texts, summed in each task before the shuffle."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch, 1, 4 * PART_BYTES):
                 counts = Counter()
                 for text in part.column(1):
                     counts.update(text.as_py().translate(LOWER).split())
-                yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()),
+                yield pa.RecordBatch.from_arrays([pa.array(word_ids(counts)),
                                                   pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
-    return rows.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return rows.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary_share: float = 1e-5,
-                   backoff: float = 0.4) -> DataFrame:
+def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", backoff: float = 0.4) -> DataFrame:
     """``id``, ``n_words`` and ``score``, the mean natural log of the stupid-backoff score per word.
 
     A word after another scores count(pair) / count(first) if more than one document has
-    the pair, else ``backoff`` times its share of all words. Pairs and words are counted over
-    all documents. Words with a share under ``vocabulary_share`` count as one rare word, so the
-    vocabulary sent to the tasks has at most 1 / ``vocabulary_share`` entries.
+    the pair, else ``backoff`` times its share of all words: a pair that no other document has
+    says nothing but that this one has it. Every word and pair is counted, over all documents.
 
     The pairs of each document are counted in the task that reads it and shuffled once by pair;
     the count table and the join with it use that same shuffle. A pair has one row per document
@@ -50,38 +54,34 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(F.col(id_col).cast("long").alias("id"), utf8(text_col).alias("body"))
     words = saved(count_words(rows))
     total, texts = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0], rows.count()
-    common = [(bytes(r["word"]), r["n"]) for r in words.where(F.col("n") >= vocabulary_share * total).collect()]
-    ids = spark.sparkContext.broadcast({word: i + 2 for i, (word, _) in enumerate(common)})
-    rest = total - sum(n for _, n in common)
-    counts = spark.createDataFrame([(BEGIN, texts), (RARE, rest), *((i + 2, n) for i, (_, n) in enumerate(common))],
-                                   "word int, total long")
+    counts = words.union(spark.createDataFrame([(BEGIN, texts)], "word long, n long")).toDF("key", "total")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = ids.value.get
         for batch in batches:
             for part in pieces(batch, 1, PART_BYTES):
+                places = defaultdict(count(1).__next__)  # of the words in this part; 0 is the place before a text
                 pairs, numbers, sizes = [], [], []
                 for text in part.column(1):
                     split = text.as_py().translate(LOWER).split()
-                    found = np.fromiter(map(known, split, repeat(RARE)), np.int64, len(split))
-                    pair, number = np.unique(np.r_[BEGIN, found[:-1]][:len(found)] << 32 | found, return_counts=True)
+                    found = np.fromiter(map(places.__getitem__, split), np.int64, len(split))
+                    pair, number = np.unique(np.r_[0, found[:-1]][:len(found)] << 32 | found, return_counts=True)
                     pairs.append(pair)
                     numbers.append(number)
                     sizes.append(len(pair))
                 if sum(sizes):
-                    pair = np.concatenate(pairs)
-                    columns = [(pair >> 32).astype(np.int32), pair.astype(np.int32), np.concatenate(numbers).astype(np.int32),
+                    pair, ids = np.concatenate(pairs), np.r_[BEGIN, word_ids(places)]
+                    columns = [ids[pair >> 32], ids[pair & 0xFFFFFFFF], np.concatenate(numbers).astype(np.int32),
                                np.repeat(part.column(0).to_numpy(), sizes)]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["first", "word", "n", "id"])
 
-    pairs = rows.mapInArrow(run, "first int not null, word int not null, n int not null, id long not null").repartition("first", "word")
-    firsts = counts.select(F.col("word").alias("first"), F.col("total").alias("first_total"))
+    pairs = rows.mapInArrow(run, "first long not null, word long not null, n int not null, id long not null").repartition("first", "word")
     # The table needs every column of the pairs, so that both uses have the same shuffle.
-    table = (pairs.groupBy("first", "word").agg(F.sum("n").alias("both"), F.min("id").alias("low"), F.max("id").alias("high"))
-             .where("low < high").join(F.broadcast(firsts), "first")
-             .select("first", "word", F.log(F.col("both") / F.col("first_total")).alias("seen")))
-    alone = F.log(F.lit(backoff) * F.col("total") / F.lit(max(total, 1)))
-    scored = (pairs.join(table, ["first", "word"], "left").join(F.broadcast(counts), "word")
-              .groupBy("id").agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * F.coalesce("seen", alone)).alias("log")))
+    table = pairs.groupBy("first", "word").agg(F.sum("n").alias("both"), (F.min("id") < F.max("id")).alias("common"))
+    # A common pair needs the count of its first word, any other that of its second.
+    table = (table.withColumn("key", F.when(F.col("common"), F.col("first")).otherwise(F.col("word"))).join(counts, "key")
+             .select("first", "word", F.log(F.when(F.col("common"), F.col("both") / F.col("total"))
+                                            .otherwise(F.lit(backoff) * F.col("total") / F.lit(max(total, 1)))).alias("log")))
+    scored = (pairs.join(table, ["first", "word"])
+              .groupBy("id").agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * F.col("log")).alias("log")))
     return rows.select("id").join(scored, "id", "left").select(
         "id", F.coalesce("n_words", F.lit(0)).alias("n_words"), (F.col("log") / F.col("n_words")).alias("score"))

@@ -9,13 +9,10 @@ from cadenza.llm import mixing
 from cadenza.llm.backoff_scores import backoff_scores
 
 
-def slow_scores(texts, share=1e-5, backoff=0.4):
+def slow_scores(texts, backoff=0.4):
     split = {k: (t or "").lower().split() for k, t in texts.items()}
     counts = Counter(w for words in split.values() for w in words)
     total = sum(counts.values())
-    name = lambda w: w if counts[w] >= share * total else None
-    split = {k: [name(w) for w in words] for k, words in split.items()}
-    counts = Counter(w for words in split.values() for w in words)
     pairs, documents = Counter(), defaultdict(set)
     for k, words in split.items():
         for pair in zip(["<", *words], words):
@@ -35,16 +32,24 @@ def test_scores_match_brute_force(spark, odd_documents, no_documents):
     texts = {i: " ".join(rnd.choices(["a", "b", "C", "d", "e", f"r{i}"], k=rnd.randrange(30))) for i in range(100, 140)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").unionByName(odd_documents.select("doc_id", "text"))
     texts |= {r["doc_id"]: r["text"] for r in odd_documents.collect()}
-    for share in (1e-5, 0.01):
-        want = slow_scores(texts, share)
-        got = {r["id"]: (r["n_words"], r["score"]) for r in backoff_scores(docs, vocabulary_share=share).collect()}
-        assert got.keys() == want.keys()
-        for k, (n, score) in want.items():
-            assert got[k][0] == n and (score is None) == (got[k][1] is None)
-            assert score is None or math.isclose(got[k][1], score, rel_tol=1e-9)
+    want = slow_scores(texts)
+    got = {r["id"]: (r["n_words"], r["score"]) for r in backoff_scores(docs).collect()}
+    assert got.keys() == want.keys()
+    for k, (n, score) in want.items():
+        assert got[k][0] == n and (score is None) == (got[k][1] is None)
+        assert score is None or math.isclose(got[k][1], score, rel_tol=1e-9)
     assert backoff_scores(no_documents).count() == 0
 
 
+def test_rare_words_are_told_apart(spark):
+    # Made-up texts: two of words that occur once in 150,000, the others of common words.
+    texts = {i: " ".join(f"{'rare' if i < 2 else 'w'}{i * 50 + j if i < 2 else j % 40}" for j in range(50 if i < 2 else 1500)) for i in range(102)}
+    got = {r["id"]: r["score"] for r in backoff_scores(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    want = slow_scores(texts)
+    assert all(math.isclose(got[k], score, rel_tol=1e-9) for k, (_, score) in want.items())
+    assert max(got[0], got[1]) < -10 < min(got[k] for k in range(2, 102))
+
+
 def test_raking_meets_all_margins(spark):
     rng = np.random.default_rng(5)
     table = rng.random((4, 3, 2)) * 100
