@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm import archives, decontaminate, line_dedup, mixing, personal_data, quality_classifier, quality_rules
-from cadenza.llm import simhash
+from cadenza.llm import simhash, whitening
 from cadenza.llm.backoff_scores import backoff_scores
 from cadenza.llm.batches import saved
 from cadenza.llm.personal_data_examples import EXAMPLES
@@ -112,3 +112,9 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 def sample_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents drawn for the mixture, with their token counts, weights and probabilities."""
     return mixed_documents(read_table(spark, data_dir, "documents")).select("doc_id", "mixing.*")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 32 largest principal components of all of them."""
+    found = whitening.whiten(read_table(spark, data_dir, "embeddings"))
+    return found.withColumnRenamed("id", "vec_id").withColumn("deviation", F.col("deviation").try_cast("long"))
