@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import string
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import archives, decontaminate, line_dedup, mixing, personal_data, quality_classifier, quality_rules
-from cadenza.llm import simhash, whitening
+from cadenza.llm import archives, decontaminate, line_dedup, merkle, mixing, personal_data, quality_classifier
+from cadenza.llm import quality_rules, simhash, whitening
 from cadenza.llm.backoff_scores import backoff_scores
 from cadenza.llm.batches import saved
 from cadenza.llm.personal_data_examples import EXAMPLES
@@ -118,3 +119,12 @@ def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding on the 32 largest principal components of all of them."""
     found = whitening.whiten(read_table(spark, data_dir, "embeddings"))
     return found.withColumnRenamed("id", "vec_id").withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle tree over all documents, and a test of it: lower-casing the text of a third of them must show."""
+    docs = read_table(spark, data_dir, "documents")
+    leaf = lambda text: merkle.row_digest("doc_id", "source", "lang", "n_chars", text)
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    claimed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, leaf(lowered)).otherwise(leaf("text"))
+    return merkle.prove(docs, "lang", "doc_id", leaf("text"), claimed)
