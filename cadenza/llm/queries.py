@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm import archives, decontaminate, line_dedup, merkle, mixing, personal_data, quality_classifier
-from cadenza.llm import quality_rules, simhash, whitening
+from cadenza.llm import quality_rules, secrets, simhash, whitening
 from cadenza.llm.backoff_scores import backoff_scores
 from cadenza.llm.batches import saved
+from cadenza.llm.crf import Tagger
 from cadenza.llm.personal_data_examples import EXAMPLES
+from cadenza.llm.secret_examples import EXAMPLES as SECRET_EXAMPLES
 from cadenza.session import new_work_dir
 from cadenza.sources.tables import read_table
 
@@ -34,21 +36,36 @@ def tagger() -> personal_data.Tagger:
     return personal_data.train(EXAMPLES)
 
 
+def listed(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def span_columns(kinds: tuple[str, ...], by_kind: bool) -> list[Column]:
+    """How many spans of each kind the patterns found, a digest of these, and all spans, by kind or by start."""
+    sure = F.filter("found", lambda s: s["by"] == "pattern")
+    rank = lambda s: F.array_position(F.array(*map(F.lit, [*kinds, "secret"])), s["kind"]).alias("rank")
+    keys = lambda s: [rank(s), s["start"].alias("start")] if by_kind else [s["start"].alias("start"), rank(s)]
+    ordered = F.array_sort(F.transform("found", lambda s: F.struct(*keys(s), s["end"].alias("end"), s["kind"].alias("kind"))))
+    counts = [F.size(F.filter(sure, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return [*counts, F.sha2(listed(sure), 256).alias("base_sha256"), listed(ordered).alias("spans")]
+
+
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many values of each kind the patterns find, a digest of these, and all spans."""
     found = personal_data.personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), tagger())
+    return found.select("doc_id", *span_columns(personal_data.PATTERN_KINDS, by_kind=True))
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    sure = F.filter("found", lambda s: s["by"] == "pattern")
-    kinds = [*personal_data.PATTERN_KINDS, "secret"]
-    ordered = F.array_sort(F.transform("found", lambda s: F.struct(
-        F.array_position(F.array(*map(F.lit, kinds)), s["kind"]).alias("rank"), s["start"].alias("start"), s["end"].alias("end"),
-        s["kind"].alias("kind"))))
-    counts = [F.size(F.filter(sure, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in personal_data.PATTERN_KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed(sure), 256).alias("base_sha256"), listed(ordered).alias("spans"))
+@lru_cache(1)
+def secret_tagger() -> Tagger:
+    return secrets.train_tagger(SECRET_EXAMPLES)
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many secrets of each well-known form there are, a digest of these, and all spans."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"), secret_tagger())
+    return found.select("doc_id", *span_columns(secrets.PATTERN_KINDS, by_kind=False))
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
