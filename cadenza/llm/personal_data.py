@@ -5,8 +5,6 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.llm.batches import pieces, prepare
+from cadenza.llm.crf import Tagger, train
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 LABELS = ("none", *PATTERN_KINDS, "secret")
@@ -65,171 +64,41 @@ def pattern_spans(text: str) -> list[Span]:
     return [span for kind in PATTERN_KINDS for span in found[kind]]
 
 
-SHAPES = [re.compile(p) for p in (
-    r"[0-9]", r"[A-Z]", r"[a-z]", r"@", r"=", r"_", r"-", r"[()]", r"^\+", r"\.", r"^[^A-Za-z0-9]*[0-9]+[^A-Za-z0-9]*$",
-    r"^[0-9]{1,3}(\.[0-9]{1,3}){3}\W*$", r"^\W*[0-9a-f]{16,}\W*$", r"^\W*[A-Z0-9]{16,}\W*$", r"^[0-9]{13,19}\W*$",
-    r"^[0-9]{4}\W*$", r"^[0-9]{3}-[0-9]{4}\W*$", r"^\([0-9]{2,4}\)$", r"[A-Za-z][0-9]+[A-Za-z]", r"^AKIA", r"^\"",
-    r"^.{1,4}$", r"^.{5,11}$", r"^.{12,19}$", r"^.{20,}$", r"!!$", r"^[0-9]+[.,:][0-9]")]
-
-
-@lru_cache(100_000)
-def shape(word: str) -> tuple[bool, ...]:
-    """Which word shapes a word has; a very long word is judged by its first 200 characters."""
-    return tuple(bool(p.search(word[:200])) for p in SHAPES)
-
-
-def features(words: list[str]) -> np.ndarray:
-    """Per word: a constant, its own shapes, and those of the words before and after it."""
-    own = np.array([shape(w) for w in words], np.float64)
-    none = np.zeros((1, own.shape[1]))
-    return np.hstack([np.ones((len(words), 1)), own, np.vstack([none, own[:-1]]), np.vstack([own[1:], none])])
-
-
-def padded(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Sequences side by side as (time, sequence, ...), and which places are filled."""
-    lengths = np.array([len(s) for s in sequences])
-    out = np.zeros((lengths.max(), len(sequences), *sequences[0].shape[1:]), sequences[0].dtype)
-    for i, s in enumerate(sequences):
-        out[:len(s), i] = s
-    return out, np.arange(lengths.max())[:, None] < lengths
-
-
-def log_sum(x: np.ndarray, axis: int) -> np.ndarray:
-    top = x.max(axis, keepdims=True)
-    return np.log(np.exp(x - top).sum(axis)) + top.squeeze(axis)
-
-
-@dataclass
-class Tagger:
-    """A linear-chain CRF: label scores of each feature, and of each label after another."""
-
-    weights: np.ndarray
-    steps: np.ndarray
-
-    def decode(self, sequences: list[np.ndarray]) -> list[np.ndarray]:
-        """The best label sequence of each feature matrix (Viterbi, all sequences side by side)."""
-        x, filled = padded(sequences)
-        scores = x @ self.weights
-        best, back = scores[0], []
-        for t in range(1, len(x)):
-            ways = best[:, :, None] + self.steps
-            back.append(np.where(filled[t, :, None], ways.argmax(1), np.arange(len(self.steps))))
-            best = np.where(filled[t, :, None], ways.max(1) + scores[t], best)
-        path = [best.argmax(1)]
-        for pointers in reversed(back):
-            path.append(pointers[np.arange(len(sequences)), path[-1]])
-        labels = np.array(path[::-1])
-        return [labels[:len(s), i] for i, s in enumerate(sequences)]
-
-
-def parse_example(marked: str) -> tuple[list[str], list[int]]:
-    """Words and label numbers of a sentence in which {kind:text} marks personal data."""
-    words, labels = [], []
-    for i, part in enumerate(re.split(r"\{(\w+:[^}]*)\}", marked)):
-        kind, text = part.split(":", 1) if i % 2 else ("none", part)
-        if i > 1 and not i % 2 and text and not text[0].isspace():  # punctuation stays with the word before it
-            end, *rest = text.split(" ", 1)
-            words[-1] += end
-            text = "".join(rest)
-        words += text.split()
-        labels += [LABELS.index(kind)] * len(text.split())
-    return words, labels
-
-
-def train(examples: Iterable[str], rounds: int = 300, rate: float = 0.1, decay: float = 1e-3) -> Tagger:
-    """Fit the CRF to a small table of marked sentences by gradient steps on the log likelihood."""
-    parsed = [(w, labels) for w, labels in map(parse_example, examples) if w]
-    x, filled = padded([features(w) for w, _ in parsed])
-    y, _ = padded([np.eye(len(LABELS))[labels] for _, labels in parsed])
-    inner = (filled[1:] & filled[:-1])[:, :, None, None]
-    seen = x.reshape(-1, x.shape[2]).T @ y.reshape(-1, len(LABELS))
-    seen_steps = np.einsum("tbi,tbj->ij", y[:-1], y[1:])
-    parameters = [np.zeros_like(seen), np.zeros_like(seen_steps)]
-    speed = [np.full_like(p, 1e-8) for p in parameters]
-    for _ in range(rounds):
-        weights, steps = parameters
-        scores = x @ weights
-        forward, backward = np.empty_like(scores), np.zeros_like(scores)
-        forward[0] = scores[0]
-        for t in range(1, len(x)):
-            new = log_sum(forward[t - 1][:, :, None] + steps, 1) + scores[t]
-            forward[t] = np.where(filled[t][:, None], new, forward[t - 1])
-        for t in range(len(x) - 2, -1, -1):
-            new = log_sum(steps + (scores[t + 1] + backward[t + 1])[:, None, :], 2)
-            backward[t] = np.where(filled[t + 1][:, None], new, 0)
-        total = log_sum(forward[-1], 1)[:, None]
-        labels = np.exp(forward + backward - total[None]) * filled[:, :, None]
-        pairs = np.exp(forward[:-1, :, :, None] + steps + (scores + backward)[1:, :, None, :] - total[None, :, :, None])
-        expected = (x.reshape(-1, x.shape[2]).T @ labels.reshape(-1, len(LABELS)), (pairs * inner).sum((0, 1)))
-        for p, s, seen_part, expected_part in zip(parameters, speed, (seen, seen_steps), expected):
-            gradient = seen_part - expected_part - decay * len(parsed) * p
-            s += gradient ** 2
-            p += rate * 5 * gradient / np.sqrt(s)
-    return Tagger(*parameters)
-
-
-HINTS = (re.compile(r"[0-9@]"), re.compile(r"[A-Z][A-Z]{11}"))
-WORD = re.compile(r"\S+")
-AROUND = re.compile(r"\S*(?:\s+\S+){0,2}")
-CONTEXT_CHARS = 200
-SEQUENCE_WORDS = 2_000
-BATCH_WORDS = 20_000
 PART_BYTES = 4 << 20
+QUOTES, MARKS = b"\"'", b"\"'.,;:!?"
 
 
-def word_windows(text: str) -> list[tuple[int, int]]:
-    """Ranges around all words with a digit, an @ or twelve capitals, two words to either side.
+def train_tagger(examples: Iterable[str]) -> Tagger:
+    """A tagger of words with the numbers of ``LABELS``, for sentences in which {kind:text} marks personal data."""
+    return train(examples, {kind: (i, i) for i, kind in enumerate(LABELS) if i})
 
-    Every labelled value has one of the three, so the rest of the text needs no decoding.
-    """
-    windows: list[tuple[int, int]] = []
-    done = 0
-    for at in sorted(m.start() for hint in HINTS for m in hint.finditer(text)):
-        if at < done:
-            continue
-        start = at
-        while start > done and not text[start - 1].isspace():
-            start -= 1
-        before = text[max(0, start - CONTEXT_CHARS):start][::-1]
-        begin, end = start - AROUND.match(before).end(), AROUND.match(text, at).end()
-        done = WORD.match(text, at).end()
-        if windows and begin <= windows[-1][1]:
-            begin = windows.pop()[0]
-        windows.append((begin, end))
-    return windows
 
+def tagged_spans(texts: list[bytes], tagger: Tagger) -> list[list[Span]]:
+    """Spans that the CRF finds in each text, as code points, without quotes and sentence marks at their ends.
 
-def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
-    """Spans that the CRF finds in each text; neighbouring words of a card or phone number are one span.
-
-    Sequences over ``SEQUENCE_WORDS`` words are decoded in parts, which bounds the memory.
+    Neighbouring words of a card or phone number are one span.
     """
-    parts = []
-    for i, text in enumerate(texts):
-        for begin, end in word_windows(text):
-            words = [m.span() for m in WORD.finditer(text, begin, end)]
-            parts += [(i, words[k:k + SEQUENCE_WORDS]) for k in range(0, len(words), SEQUENCE_WORDS)]
-    parts.sort(key=lambda part: len(part[1]))
     found: list[list[Span]] = [[] for _ in texts]
-    while parts:
-        size = max(1, BATCH_WORDS // len(parts[-1][1]))
-        batch, parts = parts[-size:], parts[:-size]
-        for (i, words), labels in zip(batch, tagger.decode([features([texts[i][s:e] for s, e in w]) for i, w in batch])):
-            last = 0
-            for (start, end), label in zip(words, labels):
-                if label and label == last and LABELS[label] in ("card", "phone"):
-                    found[i][-1] = (LABELS[label], found[i][-1][1], end)
-                elif label:
-                    found[i].append((LABELS[label], start, end))
-                last = label
-    return [sorted(trimmed(text, span) for span in spans) for text, spans in zip(texts, found)]
-
-
-def trimmed(text: str, span: Span) -> Span:
-    """The span without quotes and sentence marks at its ends."""
-    kind, start, end = span
-    value = text[start:end]
-    return kind, start + len(value) - len(value.lstrip("\"'")), max(start, end - len(value) + len(value.rstrip("\"'.,;:!?")))
+    words, labels = tagger.label(texts)
+    begins = np.cumsum([0] + [len(t) + 1 for t in texts])
+    last = (-1, 0)
+    for i in np.flatnonzero(labels).tolist():
+        t, kind = int(words.text[i]), LABELS[labels[i]]
+        start, end = int(words.starts[i] - begins[t]), int(words.ends[i] - begins[t])
+        if last == (i - 1, labels[i]) and found[t] and kind in ("card", "phone"):
+            found[t][-1] = (kind, found[t][-1][1], end)
+        else:
+            found[t].append((kind, start, end))
+        last = (i, labels[i])
+    for t, spans in enumerate(found):
+        at = chars = 0
+        for k, (kind, start, end) in enumerate(spans):  # bytes to code points, from one span to the next
+            value = texts[t][start:end].lstrip(QUOTES)
+            start, value = end - len(value), value.rstrip(MARKS)
+            first = chars + len(texts[t][at:start].decode("utf-8", "replace"))
+            at, chars = start + len(value), first + len(value.decode("utf-8", "replace"))
+            spans[k] = (kind, first, chars)
+    return [[s for s in spans if s[1] < s[2]] for spans in found]
 
 
 def merged(spans: Iterable[Span]) -> list[list[int]]:
@@ -265,8 +134,8 @@ def redacted(text: str, spans: list[Span]) -> str:
 def personal_data(docs: DataFrame, tagger: Tagger, text_col: str = "text", redact: bool = False) -> DataFrame:
     """The columns of ``docs`` and ``found``, an array of kind, start, end (code points, end exclusive) and by.
 
-    Spans found by a pattern come first, per kind from left to right. Those of the CRF follow
-    where they don't overlap these. A null or empty text has an empty array. With ``redact``
+    Spans found by a pattern come first, per kind from left to right. Those of the CRF, which labels every
+    word of every text, follow where they don't overlap these. A null or empty text has an empty array. With ``redact``
     the kind in brackets takes the place of each span in the text; ``found`` still has the
     places in the original. A column of ``docs`` that is named found is replaced.
     """
@@ -282,7 +151,8 @@ def personal_data(docs: DataFrame, tagger: Tagger, text_col: str = "text", redac
             bodies = batch.column(at).to_pylist()
             texts = [t or "" for t in bodies]
             found = []
-            for i, (text, tagged) in enumerate(zip(texts, tagged_spans(texts, shared.value))):
+            tags = tagged_spans([t.encode("utf-8", "replace") for t in texts], shared.value)
+            for i, (text, tagged) in enumerate(zip(texts, tags)):
                 sure = pattern_spans(text)
                 more = list(outside(tagged, merged(sure)))
                 found.append([{"kind": k, "start": s, "end": e, "by": by}

@@ -32,8 +32,8 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @lru_cache(1)
-def tagger() -> personal_data.Tagger:
-    return personal_data.train(EXAMPLES)
+def tagger() -> Tagger:
+    return personal_data.train_tagger(EXAMPLES)
 
 
 def listed(spans: Column) -> Column:
