@@ -76,7 +76,7 @@ def train_tagger(examples: Iterable[str]) -> Tagger:
 def tagged_spans(texts: list[bytes], tagger: Tagger) -> list[list[Span]]:
     """Spans that the CRF finds in each text, as code points, without quotes and sentence marks at their ends.
 
-    Neighbouring words of a card or phone number are one span.
+    Neighbouring words of a card or phone number are one span. A card number must have a valid check digit.
     """
     found: list[list[Span]] = [[] for _ in texts]
     words, labels = tagger.label(texts)
@@ -94,10 +94,13 @@ def tagged_spans(texts: list[bytes], tagger: Tagger) -> list[list[Span]]:
         at = chars = 0
         for k, (kind, start, end) in enumerate(spans):  # bytes to code points, from one span to the next
             value = texts[t][start:end].lstrip(QUOTES)
-            start, value = end - len(value), value.rstrip(MARKS)
+            if start < end - len(value):  # a quoted value ends at its closing quote
+                value, start = value.split(texts[t][start:start + 1])[0], end - len(value)
+            value = value.rstrip(MARKS)
             first = chars + len(texts[t][at:start].decode("utf-8", "replace"))
             at, chars = start + len(value), first + len(value.decode("utf-8", "replace"))
-            spans[k] = (kind, first, chars)
+            valid = value and (kind != "card" or is_card(value.decode("utf-8", "replace")))
+            spans[k] = (kind, first, chars if valid else first)
     return [[s for s in spans if s[1] < s[2]] for spans in found]
 
 

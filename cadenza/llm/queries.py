@@ -47,7 +47,8 @@ def span_columns(kinds: tuple[str, ...], by_kind: bool) -> list[Column]:
     rank = lambda s: F.array_position(F.array(*map(F.lit, [*kinds, "secret"])), s["kind"]).alias("rank")
     keys = lambda s: [rank(s), s["start"].alias("start")] if by_kind else [s["start"].alias("start"), rank(s)]
     ordered = F.array_sort(F.transform("found", lambda s: F.struct(*keys(s), s["end"].alias("end"), s["kind"].alias("kind"))))
-    counts = [F.size(F.filter(sure, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    named = F.transform(sure, lambda s: s["kind"])
+    counts = [(F.size(named) - F.size(F.array_remove(named, kind))).cast("long").alias(f"n_{kind}") for kind in kinds]
     return [*counts, F.sha2(listed(sure), 256).alias("base_sha256"), listed(ordered).alias("spans")]
 
 

@@ -49,9 +49,9 @@ def test_tagger_finds_secrets_that_no_pattern_covers():
     assert [[t.decode()[a:b] for a, b in spans] for t, spans in zip(texts, secrets.tagged_spans(texts, tagger))] == list(found.values())
 
 
-def test_documents_match_a_plain_scan(spark, sf0001):
-    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
-    rows = queries.find_secrets(spark, sf0001).collect()
+def test_documents_match_a_plain_scan(spark, sf001):
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    rows = queries.find_secrets(spark, sf001).collect()
     assert {r["doc_id"] for r in rows} == set(texts)
     for row in rows:
         spans = slow_spans(texts[row["doc_id"]])
