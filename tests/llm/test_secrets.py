@@ -58,7 +58,7 @@ def test_documents_match_a_plain_scan(spark, sf001):
         base = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
         assert row["base_sha256"] == sha256(base.encode()).hexdigest()
         assert [row[f"n_{k}"] for k in secrets.PATTERN_KINDS] == [sum(s[2] == k for s in spans) for k in secrets.PATTERN_KINDS]
-        assert set(base.split(",")) <= set(row["spans"].split(","))
+        assert {*filter(None, base.split(","))} <= set(row["spans"].split(","))
 
 
 def test_odd_texts(spark, odd_documents, no_documents):
