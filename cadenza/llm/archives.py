@@ -41,14 +41,15 @@ def write_archive(records: DataFrame, path: str, min_bytes: int = 1000, records_
     Of records with equal payloads of at least ``min_bytes`` bytes that with the largest id
     is a response and the others are revisit records without payload. All headers are new:
     record ids come from ``id``, so that a task that runs again writes the same ones. A null
-    payload counts as empty; line breaks in a url are percent-encoded.
+    payload counts as empty; line breaks in a url are percent-encoded. Repeated rows give repeated
+    records; one with a null id is always a response.
     """
     body = records.select(F.col("id").cast("long").alias("id"), F.coalesce(F.col("url"), F.lit("")).alias("url"),
                           F.coalesce(F.col("payload").cast("string"), F.lit("")).alias("payload"))
     body = body.withColumns({"digest": F.sha1(F.encode("payload", "UTF-8")), "bytes": F.octet_length("payload")})
     revisits = saved(find_revisits(saved(body.select("id", "digest", "bytes")), min_bytes).dropDuplicates(["id"]))
     revisit = F.col("refers_to").isNotNull()
-    name = lambda key: F.concat(F.lit("<urn:record:"), key.cast("string"), F.lit(">"))
+    name = lambda key: F.concat(F.lit("<urn:record:"), F.coalesce(key.cast("string"), F.lit("")), F.lit(">"))
     length = F.lit(len(HTTP)) + F.when(revisit, 0).otherwise(F.col("bytes"))
     head = F.concat(
         F.lit("WARC/1.1\r\n"), _field("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
@@ -118,10 +119,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     A revisit record takes them from the response that it refers to; they are null if the
     archive lacks it.
     """
-    number = lambda column: F.regexp_extract(column, r"<urn:record:(-?\d+)>", 1).cast("long")
+    number = lambda column: F.regexp_extract(column, r"<urn:record:(-?\d+)>", 1).try_cast("long")
     rows = saved(records.select(number("record_id").alias("id"), "type", number("refers_to").alias("refers_to"),
                                 F.length("payload").cast("long").alias("bytes"), F.sha1("payload").alias("digest")))
     responses = rows.where("type = 'response'")
-    originals = responses.select(F.col("id").alias("refers_to"), "bytes", "digest")
+    originals = responses.select(F.col("id").alias("refers_to"), "bytes", "digest").dropDuplicates(["refers_to"])
     revisits = rows.where("type = 'revisit'").select("id", "type", "refers_to")
     return responses.unionByName(revisits.join(originals, "refers_to", "left"))

@@ -9,12 +9,13 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.batches import LOWER, pieces, prepare, saved, utf8
 
 BEGIN = 0  # id of the place before a text
+NO_ID = -1 << 63
 PART_BYTES = 4 << 20
 
 
@@ -47,11 +48,13 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     The pairs of each document are counted in the task that reads it and shuffled once by pair;
     the count table and the join with it use that same shuffle. A pair has one row per document
     at most. Words are lower-cased (A-Z) and end at ASCII white space. A text without words (also
-    null) has 0 words and a null score. Ids must be unique.
+    null) has 0 words and a null score. Rows that repeat an id must repeat its text; each is scored alike. Rows
+    with a null id count like all others, but can't be told apart and get no score.
     """
     spark = docs.sparkSession
     prepare(spark)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), utf8(text_col).alias("body"))
+    known = rows.withColumn("id", F.coalesce("id", F.lit(NO_ID)))
     words = saved(count_words(rows))
     total, texts = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0], rows.count()
     counts = words.union(spark.createDataFrame([(BEGIN, texts)], "word long, n long")).toDF("key", "total")
@@ -74,7 +77,7 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                np.repeat(part.column(0).to_numpy(), sizes)]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["first", "word", "n", "id"])
 
-    pairs = rows.mapInArrow(run, "first long not null, word long not null, n int not null, id long not null").repartition("first", "word")
+    pairs = known.mapInArrow(run, "first long not null, word long not null, n int not null, id long not null").repartition("first", "word")
     # The table needs every column of the pairs, so that both uses have the same shuffle.
     table = pairs.groupBy("first", "word").agg(F.sum("n").alias("both"), (F.min("id") < F.max("id")).alias("common"))
     # A common pair needs the count of its first word, any other that of its second.
@@ -83,5 +86,6 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                             .otherwise(F.lit(backoff) * F.col("total") / F.lit(max(total, 1)))).alias("log")))
     scored = (pairs.join(table, ["first", "word"])
               .groupBy("id").agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * F.col("log")).alias("log")))
+    copies = F.when(F.col("id").isNotNull(), F.count("*").over(Window.partitionBy("id")))
     return rows.select("id").join(scored, "id", "left").select(
-        "id", F.coalesce("n_words", F.lit(0)).alias("n_words"), (F.col("log") / F.col("n_words")).alias("score"))
+        "id", F.coalesce((F.col("n_words") / copies).cast("long"), F.lit(0)).alias("n_words"), (F.col("log") / F.col("n_words")).alias("score"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+import pickle
+import zlib
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
@@ -11,13 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.batches import LOWER, pieces, prepare, utf8
+from cadenza.llm.batches import LOWER, pieces, prepare, saved, utf8
 from cadenza.llm.fm_index import FMIndex
 
 # Words are runs of ASCII letters, digits and all characters beyond ASCII.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in LOWER)
 SHARD_BYTES = 8 << 20  # text that one index covers
-BLOCK_BYTES = 32 << 20  # benchmark text that is searched in one pass
+BLOCK_BYTES = 4 << 20  # benchmark text that is searched for at once
 HIT_SCHEMA = "id long, n_words long, spans array<struct<start:long,end:long>>, items array<string>"
 
 
@@ -26,61 +28,82 @@ def split_words(text: bytes) -> list[bytes]:
 
 
 class Phrases:
-    """The distinct word windows of the benchmark items, as rows of word ids."""
+    """The word windows of benchmark items, as rows of word ids with zeros before shorter ones."""
 
     def __init__(self, items: list[tuple[str, bytes]], window: int) -> None:
         self.vocabulary: dict[bytes, int] = {}
-        owners: dict[tuple[int, ...], set[str]] = {}
-        for item, text in items:
-            ids = tuple(self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in split_words(text))
-            for start in range(max(1, len(ids) - window + 1) if ids else 0):
-                owners.setdefault(ids[start:start + window], set()).add(item)
-        self.lengths = np.array([len(p) for p in owners], np.int64)
-        self.rows = np.zeros((len(owners), window), np.int64)
-        for row, phrase in zip(self.rows, owners):
-            row[window - len(phrase):] = phrase
-        self.owners = [sorted(o) for o in owners.values()]
-        self.shortest = int(self.lengths.min()) if owners else 0
-
-
-def find_phrases(texts: list[bytes], phrases: Phrases) -> tuple[list[int], list[list[list[int]]], list[list[str]]]:
-    """Per text: its number of words, the merged word ranges that phrases cover, and the items they are from.
+        self.items = [item for item, _ in items]
+        ids, rows, self.lengths, self.owners = [], [], [], []
+        size = 0
+        for number, (_, text) in enumerate(items):
+            words = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in split_words(text)]
+            gap = max(0, window - len(words)) if words else 0
+            count = max(1, len(words) - window + 1) if words else 0
+            ids += [0] * gap + words
+            rows.append(np.arange(size, size + count))
+            self.lengths.append(np.full(count, min(window, len(words))))
+            self.owners.append(np.full(count, number))
+            size += gap + len(words)
+        if size:
+            self.rows = np.lib.stride_tricks.sliding_window_view(np.array(ids, np.int32), window)[np.concatenate(rows)]
+            self.lengths, self.owners = np.concatenate(self.lengths), np.concatenate(self.owners)
+        self.shortest = int(self.lengths.min()) if size else 0
+
+
+@lru_cache(1)
+def unpacked(block: bytes, window: int) -> Phrases:
+    """The phrases of a compressed block. A task that has only one keeps it."""
+    return Phrases(pickle.loads(zlib.decompress(block)), window)
+
+
+Hit = tuple[int, int, int, set[str]]
+
+
+def find_phrases(texts: list[list[bytes]], phrases: Phrases) -> Iterator[Hit]:
+    """The number of the text, the word range and the items for every occurrence of a phrase in split texts.
 
     A phrase has only benchmark words. So the index holds the stretches of benchmark words that are
     as long as the shortest phrase, with a gap after each; the rest of the text can't hold a phrase.
     """
-    counts, ids = [], [np.zeros(1, np.int64)]
-    for text in texts:
-        words = split_words(text)
-        counts.append(len(words))
+    ids = [np.zeros(1, np.int64)]
+    for words in texts:
         ids.append(np.fromiter(map(phrases.vocabulary.get, words, repeat(0)), np.int64, len(words)))
         ids.append(np.zeros(1, np.int64))
-    spans: list[list[list[int]]] = [[] for _ in texts]
-    items: list[set[str]] = [set() for _ in texts]
     every = np.concatenate(ids)
     gaps = np.flatnonzero(every == 0)
     long = np.flatnonzero(np.diff(gaps) > phrases.shortest) if phrases.shortest else []
-    if len(long):
-        sizes = gaps[long + 1] - gaps[long]
-        places = np.arange(sizes.sum()) + np.repeat(gaps[long] + 1 - np.r_[0, np.cumsum(sizes)[:-1]], sizes)
-        index = FMIndex(every[places])
-        low, high = index.search(phrases.rows)
-        found = np.flatnonzero(high > low)
-        number = (high - low)[found]
-        phrase = np.repeat(found, number)
-        rows = np.arange(number.sum()) + np.repeat(low[found] - np.r_[0, np.cumsum(number)[:-1]], number)
-        at = places[index.locate(rows)]
-        first = np.r_[0, np.cumsum(np.array(counts) + 1)] + 1  # place of each text's first word
-        text = np.searchsorted(first, at, "right") - 1
-        for i in np.argsort(at, kind="stable"):
-            t, start = int(text[i]), int(at[i] - first[text[i]])
-            end = start + int(phrases.lengths[phrase[i]])
-            items[t].update(phrases.owners[phrase[i]])
-            if spans[t] and start <= spans[t][-1][1]:
-                spans[t][-1][1] = max(spans[t][-1][1], end)
-            else:
-                spans[t].append([start, end])
-    return counts, spans, [sorted(i) for i in items]
+    if not len(long):
+        return
+    sizes = gaps[long + 1] - gaps[long]
+    places = np.arange(sizes.sum()) + np.repeat(gaps[long] + 1 - np.r_[0, np.cumsum(sizes)[:-1]], sizes)
+    index = FMIndex(every[places])
+    low, high = index.search(phrases.rows)
+    found = np.flatnonzero(high > low)
+    # Equal phrases of several items have the same range, which is located once.
+    ranges, phrase_of = np.unique(np.c_[low, high, phrases.lengths][found], axis=0, return_inverse=True)
+    owners: list[set[str]] = [set() for _ in ranges]
+    for phrase, owner in zip(phrase_of.ravel().tolist(), phrases.owners[found].tolist()):
+        owners[phrase].add(phrases.items[owner])
+    number = ranges[:, 1] - ranges[:, 0]
+    phrase = np.repeat(np.arange(len(ranges)), number)
+    rows = np.arange(number.sum()) + np.repeat(ranges[:, 0] - np.r_[0, np.cumsum(number)[:-1]], number)
+    at = places[index.locate(rows)]
+    first = np.r_[0, np.cumsum([len(words) + 1 for words in texts])] + 1  # place of each text's first word
+    text = np.searchsorted(first, at, "right") - 1
+    start = at - first[text]
+    for t, s, e, p in zip(text.tolist(), start.tolist(), (start + ranges[phrase, 2]).tolist(), phrase.tolist()):
+        yield t, s, e, owners[p]
+
+
+def joined(ranges: Iterable[tuple[int, int]]) -> list[dict[str, int]]:
+    """The ranges in order, with those that touch or overlap as one."""
+    spans: list[dict[str, int]] = []
+    for start, end in sorted(ranges):
+        if spans and start <= spans[-1]["end"]:
+            spans[-1]["end"] = max(spans[-1]["end"], end)
+        else:
+            spans.append({"start": start, "end": end})
+    return spans
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -89,49 +112,34 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
 
     A document word is hit if it lies in ``window`` consecutive words of an item; an item of
     fewer words must occur as a whole. Null and empty texts have no words, an item without an
-    id counts by the name ''. Benchmark text is sent to all tasks in blocks of bounded size,
-    and each block is searched in one pass over the documents.
+    id counts by the name ''. Each input row gives one row, also if ids repeat or are null.
+
+    The benchmark goes to all tasks as compressed blocks of bounded size. A task searches each part
+    of its documents for one block after another, so the driver and the tasks unpack one at a time.
     """
     spark = docs.sparkSession
     prepare(spark)
-    items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("item"),
-                             utf8(item_text_col).alias("body"))
-    size = items.agg(F.sum(F.length("body"))).first()[0] or 0
-    blocks = -(-size // BLOCK_BYTES) or 1
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), utf8(text_col).alias("body"))
-
-    def search(block: int) -> DataFrame:
-        part = items.where(F.pmod(F.xxhash64("item", "body"), F.lit(blocks)) == block)
-        shared = spark.sparkContext.broadcast(Phrases([(r[0], bytes(r[1])) for r in part.collect()], window))
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for shard in pieces(batch, 1, SHARD_BYTES):
-                    counts, spans, found = find_phrases(shard.column(1).to_pylist(), shared.value)
-                    spans = [[{"start": s, "end": e} for s, e in one] for one in spans]
-                    kinds = [pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])),
-                             pa.list_(pa.string())]
-                    columns = [pa.array(c, k) for c, k in zip((counts, spans, found), kinds)]
-                    yield pa.RecordBatch.from_arrays([shard.column(0), *columns], ["id", "n_words", "spans", "items"])
-
-        return rows.mapInArrow(run, HIT_SCHEMA)
-
-    if blocks == 1:
-        return search(0)
-    every = reduce(DataFrame.union, map(search, range(blocks)))
-    merged = every.groupBy("id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
-                                     F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    return merged.withColumn("spans", merge_ranges("spans"))
-
-
-def merge_ranges(spans: str):
-    """Sorted ranges of an array column, with those that touch or overlap joined."""
-    one = "struct(x.start as start, x.end as end)"
-    return F.expr(f"""aggregate(array_sort({spans}), cast(array() as array<struct<start:bigint,end:bigint>>), (done, x) ->
-        if(size(done) > 0 and x.start <= done[size(done) - 1].end,
-           concat(slice(done, 1, size(done) - 1), array(struct(done[size(done) - 1].start as start,
-                  greatest(done[size(done) - 1].end, x.end) as end))),
-           concat(done, array({one}))))""")
+    items = saved(benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("item"), utf8(item_text_col).alias("body")))
+    count = -(-(items.agg(F.sum(F.length("body"))).first()[0] or 0) // BLOCK_BYTES) or 1
+    block = F.pmod(F.xxhash64("item", "body"), F.lit(count))
+    lists = items.groupBy(block.alias("block")).agg(F.collect_list(F.struct("item", "body")).alias("items"))
+    blocks = [spark.sparkContext.broadcast(zlib.compress(pickle.dumps([(r[0], bytes(r[1])) for r in row["items"]]), 1))
+              for row in lists.toLocalIterator()]
+    kinds = [pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.list_(pa.string())]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (part for batch in batches for part in pieces(batch, 1, SHARD_BYTES)):
+            texts = [split_words(text) for text in shard.column(1).to_pylist()]
+            ranges: list[set[tuple[int, int]]] = [set() for _ in texts]
+            found: list[set[str]] = [set() for _ in texts]
+            for block in blocks:
+                for text, start, end, owners in find_phrases(texts, unpacked(block.value, window)):
+                    ranges[text].add((start, end))
+                    found[text] |= owners
+            columns = list(map(len, texts)), list(map(joined, ranges)), list(map(sorted, found))
+            yield pa.RecordBatch.from_arrays([shard.column(0), *map(pa.array, columns, kinds)], ["id", "n_words", "spans", "items"])
+
+    return docs.select(F.col(id_col).cast("long").alias("id"), utf8(text_col).alias("body")).mapInArrow(run, HIT_SCHEMA)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, one_in: int = 20, **columns) -> DataFrame:

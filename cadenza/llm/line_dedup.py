@@ -62,15 +62,17 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Of equal units the first by document id and place stays. Consecutive repeats are one passage,
     and passages under ``min_words`` words stay, since headings and stock phrases repeat in sound
     texts. Ranges are code points of the original text; each ends before a blank, a line break or
-    the end of the text. Documents without such passages are not returned.
+    the end of the text. Documents without such passages are not returned. Rows that repeat an id must
+    repeat its text: they count as one document. Rows with a null id are kept whole.
     """
     units = saved(text_units(docs, id_col, text_col))
     place = F.struct("id", "unit")
     first = saved(units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
                   .where("n > 1").drop("n"))
     repeats = units.join(first, "digest").where(place > F.col("first"))
-    run = F.col("unit") - F.row_number().over(Window.partitionBy("id").orderBy("unit"))
-    passages = (repeats.withColumn("run", run).groupBy("id", "run")
+    in_order = Window.partitionBy("id").orderBy("unit")
+    numbered = repeats.withColumns({"run": F.col("unit") - F.dense_rank().over(in_order), "last": F.lag("unit").over(in_order)})
+    passages = (numbered.where("last is null or last < unit").groupBy("id", "run")
                 .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
                 .where(F.col("words") >= min_words))
     return passages.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("removed"))

@@ -136,12 +136,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked, and the
     component is the smallest id that links lead to. Equal fingerprints are one node of the
-    graph, so a group of copies of any size costs one row. Repeated rows give repeated rows;
-    ids must not be null. An empty table gives an empty result.
+    graph, so a group of copies of any size costs one row. Repeated rows give repeated rows. Rows
+    with a null id link others; their component is null if no row in it has an id. An empty table
+    gives an empty result.
     """
     marked = saved(fingerprints(docs, id_col, text_col, shingle_words))
     nodes = saved(marked.groupBy("fingerprint").agg(F.min("id").alias("id")))
-    groups = connected_components(fingerprint_links(nodes, max_bits))
-    of_print = nodes.join(groups, nodes["id"] == groups["node"], "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return marked.join(saved(of_print), "fingerprint").select("id", "fingerprint", "component_id")
+    prints = nodes.select("fingerprint", F.col("fingerprint").alias("id"))
+    groups = saved(connected_components(fingerprint_links(prints, max_bits)).toDF("fingerprint", "group"))
+    groups = groups.union(groups.select("group", "group").distinct())  # the smallest of a group has no row of its own
+    linked_ids = groups.join(nodes, "fingerprint").groupBy("group").agg(F.min("id").alias("component_id"))
+    of_print = saved(groups.join(linked_ids, "group").select("fingerprint", "component_id"))
+    alone = nodes.join(of_print, "fingerprint", "left_anti").select("fingerprint", F.col("id").alias("component_id"))
+    return marked.join(saved(of_print.union(alone)), "fingerprint").select("id", "fingerprint", "component_id")

@@ -28,6 +28,17 @@ def test_archives_give_back_every_page(spark):
     assert stored == {f"<urn:record:{i}>": pages[i] or "" for i in want if want[i][0] == "response"}
 
 
+def test_records_with_null_and_repeated_ids(spark):
+    path = new_work_dir(spark, "test-archive")
+    page = "p" * 1500
+    rows = [(None, "u", page), (1, "u", page), (2, None, page), (2, None, page), (None, None, None)]
+    archives.write_archive(spark.createDataFrame(rows, "id long, url string, payload string"), path)
+    found = archives.resolve_revisits(archives.read_archive(spark, path)).collect()
+    kinds = sorted((r["id"] or 0, r["type"], r["refers_to"], r["bytes"]) for r in found if r["id"] != 2)
+    assert kinds == [(0, "response", None, 0), (0, "response", None, 1500), (1, "revisit", 2, 1500)]
+    assert {(r["type"], r["bytes"]) for r in found if r["id"] == 2} == {("response", 1500)}
+
+
 def test_archive_of_no_pages(spark):
     path = new_work_dir(spark, "test-archive")
     archives.write_archive(spark.createDataFrame([], "id long, url string, payload string"), path)
@@ -60,6 +71,14 @@ def test_a_passage_inside_a_paragraph_is_cut_to_its_sentences(spark):
     assert got == {0: texts[0], 1: f"another start, {passage.partition('. ')[0]}. But it goes on."}
 
 
+def test_repeated_rows_count_as_one_document(spark):
+    passage = "\n".join(" ".join(f"w{i}x{j}" for j in range(10)) for i in range(4))
+    docs = spark.createDataFrame([(1, passage), (2, passage + "\nend"), (2, passage + "\nend"), (None, passage)], "doc_id long, text string")
+    got = line_dedup.without_repeats(docs).select("doc_id", "text").collect()
+    assert {tuple(r) for r in got} == {(1, ""), (2, "end"), (None, passage)} or {tuple(r) for r in got} == {(1, passage), (2, "end"), (None, passage)}
+    assert len(got) == 4
+
+
 def test_repeated_passages_go_once_and_offsets_fit(spark, odd_documents, no_documents):
     rnd = random.Random(10)
     line = lambda n: " ".join(f"w{rnd.randrange(10**6)}" for _ in range(n))

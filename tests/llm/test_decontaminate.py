@@ -1,9 +1,11 @@
 import random
 import re
+from collections import defaultdict
+from hashlib import sha256
 
 import numpy as np
 
-from cadenza.llm import decontaminate
+from cadenza.llm import decontaminate, queries
 from cadenza.llm.fm_index import FMIndex
 
 
@@ -55,3 +57,30 @@ def test_hits_match_brute_force(spark, odd_documents, no_documents, monkeypatch)
     assert read(decontaminate.contamination(docs, benchmark)) == want
     assert read(decontaminate.contamination(docs, benchmark.limit(0))) == {k: (n, 0, []) for k, (n, _, _) in want.items()}
     assert decontaminate.contamination(no_documents, benchmark).count() == 0
+    same = docs.unionByName(docs).selectExpr("if(doc_id < 105, null, doc_id) doc_id", "text")  # each row keeps its own result
+    rows = lambda df: sorted((r["n_words"], r["n_hit"], r["items"]) for r in df.collect())
+    assert rows(decontaminate.contamination(same, benchmark)) == sorted(2 * [*want.values()])
+
+
+def test_query_columns_match_brute_force(spark, sf0001):
+    items = [(r["item_id"], r["text"]) for r in spark.read.parquet(f"{sf0001}/benchmark.parquet").collect()]
+    windows = defaultdict(set)
+    for item, text in items:
+        words = slow_words(text)
+        for i in range(max(1, len(words) - 12) if words else 0):
+            windows[tuple(words[i:i + 13])].add(str(item))
+    sizes = {len(w) for w in windows}
+    got = {r["doc_id"]: r for r in queries.find_benchmark_passages(spark, sf0001).collect()}
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").collect()
+    assert got.keys() == {d["doc_id"] for d in docs}
+    for doc in docs:
+        words, hit, found = slow_words(doc["text"]), set(), set()
+        for size in sizes:
+            for i in range(len(words) - size + 1):
+                if owners := windows.get(tuple(words[i:i + size])):
+                    hit.update(range(i, i + size))
+                    found |= owners
+        row = got[doc["doc_id"]]
+        assert (row["n_words"], row["n_hit"], row["n_items"]) == (len(words), len(hit), len(found))
+        assert row["items_sha256"] == sha256(",".join(sorted(found)).encode()).hexdigest()
+        assert row["contaminated"] == (len(hit) > 0 and 20 * len(hit) >= len(words))

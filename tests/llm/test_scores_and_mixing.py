@@ -41,6 +41,13 @@ def test_scores_match_brute_force(spark, odd_documents, no_documents):
     assert backoff_scores(no_documents).count() == 0
 
 
+def test_repeated_rows_and_null_ids_have_defined_scores(spark):
+    rows = [(1, "a b a b"), (2, "a b c"), (2, "a b c"), (None, "a b"), (None, "c")]
+    got = [tuple(r) for r in backoff_scores(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("id").collect()]
+    assert got[:2] == [(None, 0, None)] * 2 and [r[:2] for r in got[2:]] == [(1, 4), (2, 3), (2, 3)]
+    assert got[3] == got[4] and got[3][2] < 0
+
+
 def test_rare_words_are_told_apart(spark):
     # Made-up texts: two of words that occur once in 150,000, the others of common words.
     texts = {i: " ".join(f"{'rare' if i < 2 else 'w'}{i * 50 + j if i < 2 else j % 40}" for j in range(50 if i < 2 else 1500)) for i in range(102)}
@@ -58,11 +65,39 @@ def test_raking_meets_all_margins(spark):
     for size in (100.0, 0.3 * float(table.sum())):  # in the larger sample, some cells are drawn whole
         goals = {c: spark.createDataFrame([(i, t * size, False) for i, t in enumerate(target)], f"{c} int, goal double, all boolean")
                  for c, target in targets.items()}
-        raked = mixing.rake(cells, goals, size / float(table.sum())).cache()
+        raked, rounds = mixing.rake(cells, goals, size / float(table.sum()), tolerance=1e-7)
+        raked = raked.cache()
         assert raked.agg(F.max("probability")).first()[0] <= 1
         for c, target in targets.items():
             sums = raked.groupBy(c).agg(F.sum(F.col("tokens") * F.col("probability"))).orderBy(c).collect()
             assert np.allclose([r[1] / size for r in sums], target, atol=1e-6)
+        plain = np.full(table.shape, size / table.sum())
+        for _ in range(200):  # plain proportional fitting, each factor found by halving
+            for axis, target in enumerate(targets.values()):
+                others = tuple(i for i in range(3) if i != axis)
+                low, high = np.zeros((2, *(len(target) if i == axis else 1 for i in range(3))))
+                high += 1e3
+                for _ in range(50):
+                    middle = (low + high) / 2
+                    over = (table * np.minimum(plain * middle, 1)).sum(others, keepdims=True) > np.reshape(target, low.shape) * size
+                    low, high = np.where(over, low, middle), np.where(over, middle, high)
+                plain = plain * low
+        got = {(r["a"], r["b"], r["c"]): r["probability"] for r in raked.collect()}
+        assert all(abs(got[i] - min(p, 1)) < 1e-4 for i, p in np.ndenumerate(plain)) and rounds < 50
+
+
+def test_stated_shares(spark):
+    docs = spark.range(9000).selectExpr("id doc_id", "if(id % 3 = 0, 'a', if(id % 3 = 1, 'b', 'c')) source", "if(id % 2 = 0, 'x', null) lang")
+    properties = {"source": (F.col("source"), {"a": 3, "b": 1}), "lang": (F.col("lang"), {"x": 0.5, "": 0.5})}
+    drawn = mixing.mix(docs, properties, F.lit(1), size=3000)
+    counts = {r[0]: r[1] for r in drawn.groupBy("source").count().collect()}
+    assert counts.keys() == {"a", "b"} and abs(counts["a"] - 2250) < 120 and abs(counts["b"] - 750) < 120
+    assert abs(drawn.where("lang is null").count() - 1500) < 150
+
+
+def test_null_ids_are_drawn_one_by_one(spark):
+    docs = spark.range(4000).selectExpr("cast(null as long) doc_id", "id n", "if(id < 3000, 'a', 'b') source")
+    assert abs(mixing.mix(docs, {"source": (F.col("source"), 0.0)}, F.lit(1)).count() - 2000) < 150
 
 
 def test_a_tiny_value_does_not_thin_out_the_sample(spark):

@@ -64,3 +64,11 @@ def test_near_duplicates_match_brute_force(spark, odd_documents, no_documents):
     got = {r["id"]: (r["fingerprint"] % (1 << 64), r["component_id"]) for r in near_duplicates(docs).collect()}
     assert got == {k: (prints[k], groups[k]) for k in prints}
     assert near_duplicates(no_documents).count() == 0
+
+
+def test_rows_without_an_id_still_link_others(spark):
+    bits = lambda text: slow_fingerprint(text)
+    rows = [(None, "a b c d"), (7, "a b c d"), (3, "a b c d"), (3, "a b c d"), (None, "x y z q r s")]
+    got = {(r["id"], r["fingerprint"] % (1 << 64), r["component_id"]) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    same, other = bits("a b c d"), bits("x y z q r s")
+    assert got == {(None, same, 3), (7, same, 3), (3, same, 3), (None, other, None)}
