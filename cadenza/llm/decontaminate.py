@@ -18,7 +18,7 @@ from cadenza.llm.fm_index import FMIndex
 
 # Words are runs of ASCII letters, digits and all characters beyond ASCII.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in LOWER)
-SHARD_BYTES = 8 << 20  # text that one index covers
+SHARD_BYTES = 4 << 20  # text that one index covers
 BLOCK_BYTES = 4 << 20  # benchmark text that is searched for at once
 HIT_SCHEMA = "id long, n_words long, spans array<struct<start:long,end:long>>, items array<string>"
 

@@ -64,7 +64,7 @@ def pattern_spans(text: str) -> list[Span]:
     return [span for kind in PATTERN_KINDS for span in found[kind]]
 
 
-PART_BYTES = 4 << 20
+PART_BYTES = 1 << 20
 QUOTES, MARKS = b"\"'", b"\"'.,;:!?"
 
 

@@ -20,7 +20,7 @@ SEPARATORS = BLANKS + b"\"'`=:,;()[]{}<>"
 ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-PART_BYTES = 4 << 20
+PART_BYTES = 1 << 20
 Span = tuple[int, int, str]
 
 
