@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,3 +19,17 @@ def strip_whitespace(col: Column | str) -> Column:
     """
     col = F.col(col) if isinstance(col, str) else col
     return F.regexp_replace(col, F.lit(_OUTER_SPACE), F.lit(""))
+
+
+def plain_name(col: Column | str) -> Column:
+    """A name without regard to case, outer white space and Unicode form (composed or decomposed).
+
+    Accents, inner spaces and everything else stay. Names of ASCII characters alone are not sent to Python.
+    """
+    @F.pandas_udf("string")
+    def composed(names: pd.Series) -> pd.Series:
+        # Lower-casing can take a character apart, so the form is set afterwards. The Greek small sigma has two shapes.
+        return names.map(lambda n: None if n is None else unicodedata.normalize("NFC", unicodedata.normalize("NFC", n).lower().replace("ς", "σ")))
+
+    name = strip_whitespace(col)
+    return F.when(name.rlike(r"[^\x00-\x7F]"), composed(F.when(name.rlike(r"[^\x00-\x7F]"), name))).otherwise(F.lower(name))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza import schemas
-from cadenza.functions.text import strip_whitespace
+from cadenza.functions.text import plain_name
 from cadenza.operators import ingest as ing
 from cadenza.operators import upsert as up
 from cadenza.operators.clean import project_columns
@@ -63,8 +63,7 @@ def normalize_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 def misidentified_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist searches whose hit has another name; case, outer white space and Unicode form don't matter."""
     found = normalize_artists(spark, data_dir)
-    plain = lambda name: F.collate(strip_whitespace(F.col(name)), "UNICODE_CI")
-    return found.filter(~F.coalesce(plain("name") == plain("seed_name"), F.lit(False))).select(
+    return found.filter(~F.coalesce(plain_name("name") == plain_name("seed_name"), F.lit(False))).select(
         "request_id", "seed_name", "id", "name")
 
 
