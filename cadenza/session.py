@@ -78,19 +78,29 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """
     if path_exists(spark, path):
         raise FileExistsError(path)
-    draft = f"{path}.draft-{uuid.uuid4().hex[:12]}"
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(draft)
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    source = hadoop(draft)
-    if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, hadoop(path)):
+    draft = hadoop(f"{path}.draft-{uuid.uuid4().hex[:12]}")
+    fs = draft.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(draft, False)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+    if not fs.rename(draft, hadoop(path)):
         raise OSError(f"{draft} can't be renamed to {path}")
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of a commit record, or None if there is none."""
     if not path_exists(spark, path):
         return None
-    rows = spark.read.text(path).collect()
-    return rows[0][0] if rows else ""
+    jvm = spark.sparkContext._jvm
+    source = jvm.org.apache.hadoop.fs.Path(path)
+    stream = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(source)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
