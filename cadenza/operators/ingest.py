@@ -192,6 +192,21 @@ def missing_lookups(albums: DataFrame, tracks: DataFrame, features: DataFrame) -
     return batches.select("endpoint", "batch_no", F.array_join("items", ",").alias("ids"), F.size("items").alias("n"))
 
 
+PAGE_SIZES = {"artist_albums": 20, "album_tracks": 30}
+
+
+def next_pages(latest: DataFrame) -> DataFrame:
+    """The pages that a crawl of first pages left out, from the latest response of each list.
+
+    One row per page: ``endpoint``, ``request_key``, the ``offset`` of its first item and ``n_items`` on it.
+    """
+    size = F.element_at(F.create_map(*(F.lit(x) for pair in PAGE_SIZES.items() for x in pair)), F.col("endpoint"))
+    lists = latest.filter(F.col("endpoint").isin(list(PAGE_SIZES))).select(
+        "endpoint", "request_key", F.from_json("body", schemas.ITEMS_BODY)["total"].cast("int").alias("total"), size.alias("size"))
+    pages = lists.filter("total > size").withColumn("offset", F.explode(F.sequence("size", F.col("total") - 1, "size")))
+    return pages.select("endpoint", "request_key", "offset", F.least("size", F.col("total") - F.col("offset")).alias("n_items"))
+
+
 def lookup_batches(albums: DataFrame, tracks: DataFrame) -> DataFrame:
     """Ordered, comma-joined id batches per artist: albums by 20, tracks by 50, audio features by 100.
 

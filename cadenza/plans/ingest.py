@@ -121,6 +121,11 @@ def plan_missing_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return ing.missing_lookups(*(read_table(spark, data_dir, t) for t in ("albums", "tracks", "audio_features")))
 
 
+def plan_next_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests for the albums and tracks beyond the first page of each crawled list."""
+    return ing.next_pages(resp.latest_per_request_key(_decoded(spark, data_dir)))
+
+
 def catalog_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored value that today's load changes, and every id that it adds."""
     before = _before(spark, data_dir)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import recommend as rec
+from cadenza.operators import titles
+from cadenza.operators.popularity import predict_popularity
 from cadenza.sources.csv import csv_folder_scan
 from cadenza.sources.tables import read_table
 
@@ -31,6 +33,21 @@ def playlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.playlist_coverage(_playlists(spark, data_dir), read_table(spark, data_dir, "tracks"), _items(spark, data_dir))
 
 
+def correct_playlist_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored title that each typed playlist entry means, despite misspellings."""
+    return titles.closest_titles(read_table(spark, data_dir, "typed_playlists"), read_table(spark, data_dir, "tracks"))
+
+
+def duplicate_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs stored under several track ids, so that they can count once."""
+    return titles.duplicate_recordings(read_table(spark, data_dir, "tracks"))
+
+
+def predict_track_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tracks do better or worse than their sound, album and artist suggest."""
+    return predict_popularity(*(read_table(spark, data_dir, t) for t in ("tracks", "albums", "artists", "audio_features")))
+
+
 def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How high the cosine recommender ranks a song withheld from each playlist."""
     return rec.withheld_title_ranks(_playlists(spark, data_dir), _items(spark, data_dir))
