@@ -86,15 +86,30 @@ def _moments(long_df: DataFrame, keys: list[str]) -> DataFrame:
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
 
 
-def exact_quantiles(long_df: DataFrame, keys: list[str], probs: list[float], names: list[str]) -> DataFrame:
-    """Linearly interpolated quantiles of ``value`` per key group (NULLs ignored).
+def ranked_values(long_df: DataFrame, keys: list[str]) -> DataFrame:
+    """Each distinct ``value`` per key group with its multiplicity ``__m`` and the number ``__end`` of values up to it.
 
-    The quantile at p is the value at 0-based position p(n - 1) of the sorted values,
-    interpolated between neighbours. Values are first reduced to (value, multiplicity);
-    positions then come from distributed running totals, so no group is sorted in one task.
+    Positions come from distributed running totals, so no group is sorted in one task. NULLs are left out.
     """
     counted = long_df.filter(F.col("value").isNotNull()).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("__m"))
-    ranked = running_total(counted, keys, ["value"], "__m", out="__end")
+    return running_total(counted, keys, ["value"], "__m", out="__end")
+
+
+def weighted_moments(ranked: DataFrame, keys: list[str]) -> DataFrame:
+    """The figures of ``_moments``, from distinct values and their multiplicities."""
+    times = F.col("__m")
+    totals = ranked.groupBy(*keys).agg(F.sum(times).alias("count"), (F.sum(F.col("value") * times) / F.sum(times)).alias("mean"),
+                                       F.min("value").alias("min"), F.max("value").alias("max"))
+    squares = ranked.join(F.broadcast(totals), keys).groupBy(*keys).agg(F.sum(times * F.pow(F.col("value") - F.col("mean"), 2)).alias("squares"))
+    return totals.join(F.broadcast(squares), keys).withColumn("std", F.sqrt(F.try_divide("squares", F.col("count") - 1))).drop("squares")
+
+
+def exact_quantiles(ranked: DataFrame, keys: list[str], probs: list[float], names: list[str]) -> DataFrame:
+    """Linearly interpolated quantiles of ``value`` per key group, from ``ranked_values``.
+
+    The quantile at p is the value at 0-based position p(n - 1) of the sorted values,
+    interpolated between neighbours.
+    """
     n = ranked.groupBy(*keys).agg(F.sum("__m").alias("__n"))
     # Targets: for each p, the 0-based positions floor(pos) and floor(pos) + 1.
     targets = n.select(*keys, "__n", F.inline(F.array(*[
@@ -123,14 +138,15 @@ def describe_numeric(tables: dict[str, DataFrame], approximate: bool = False, ac
     """
     keys = ["table_name", "column_name"]
     long_df = _long_values(tables, numeric_columns, "double")
-    stats = _moments(long_df, keys)
     names = ["q25", "q50", "q75"]
     if approximate:
+        stats = _moments(long_df, keys)
         q = long_df.groupBy(*keys).agg(
             F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("__q"))
         q = q.select(*keys, *[F.col("__q").getItem(i).alias(n) for i, n in enumerate(names)])
     else:
-        q = exact_quantiles(long_df, keys, [0.25, 0.5, 0.75], names)
+        ranked = ranked_values(long_df, keys)  # the only pass over the tables
+        stats, q = weighted_moments(ranked, keys), exact_quantiles(ranked, keys, [0.25, 0.5, 0.75], names)
     # A column without values has a row too, with count 0.
     spark = long_df.sparkSession
     named = spark.createDataFrame([(t, c) for t, df in tables.items() for c in numeric_columns(df)],
