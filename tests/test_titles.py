@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cadenza.operators import titles
 from cadenza.operators.ingest import next_pages
 from cadenza.operators.popularity import predict_popularity
+from cadenza.operators.recommend import tracks_by_title
 from cadenza.plans import recommendations
 from cadenza.sources.tables import read_table
 
@@ -95,3 +96,12 @@ def test_predictions_beat_the_albums_line_and_never_see_their_fold(spark, data_r
     others = [read_table(spark, folder, t) for t in ("albums", "artists", "audio_features")]
     again = predict_popularity(changed, *others).filter("fold = 2").toPandas().set_index("id").predicted
     assert again.to_numpy() == pytest.approx(rows.set_index("id").predicted[again.index].to_numpy(), abs=1e-6)
+
+
+def test_matches_of_popular_titles_are_not_shuffled(spark):
+    playlists = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (2, "b"), (3, None)], "playlist_id long, title string")
+    tracks = spark.createDataFrame([("x", "a"), ("x", "a"), ("y", "a"), ("z", "A"), ("n", None)], "id string, name string")
+    found = tracks_by_title(playlists, tracks)
+    assert sorted(map(tuple, found.collect())) == [(1, "a", "x"), (1, "a", "y"), (2, "a", "x"), (2, "a", "y")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
