@@ -40,18 +40,21 @@ def closest_titles(typed: DataFrame, names: DataFrame) -> DataFrame:
 
     A name is cut into three pieces. Two edits leave one of them whole, at most two places from where it was. So
     only titles and names that share a piece there are compared, and none within reach is missed. Distinct
-    texts are compared once, however often they occur.
+    texts are compared once, however often they occur, and those that some name equals aren't searched.
     """
     plain = lambda column: F.regexp_replace(plain_name(column), r"(?U)\s+", " ")
     names = names.select("name").distinct().withColumn("plain", plain("name")).filter("plain <> ''")
     forms = names.groupBy("plain").agg(F.min("name").alias("name"))
     typed = typed.withColumn("plain", plain("title"))
     wanted = typed.select("plain").filter("plain <> ''").distinct()
-    pairs = (wanted.select("plain", F.explode(F.expr(_pieces_to_look_for())).alias("at"))
+    equal = wanted.join(forms, "plain").select("plain", F.struct(F.lit(0).alias("distance"), "name").alias("match"))
+    # Each title has dozens of pieces, which Spark's size estimates leave out: without the hint it would broadcast them.
+    pairs = (wanted.join(forms, "plain", "left_anti").select("plain", F.explode(F.expr(_pieces_to_look_for())).alias("at")).hint("merge")
              .join(forms.select(F.col("plain").alias("other"), "name", F.explode(F.expr(_pieces_of_names())).alias("at")), "at"))
     distance = F.levenshtein("plain", "other", MAX_EDITS)
-    best = pairs.select("plain", F.struct(distance.alias("distance"), "name").alias("match")).filter("match.distance >= 0").groupBy("plain").agg(
+    near = pairs.select("plain", F.struct(distance.alias("distance"), "name").alias("match")).filter("match.distance >= 0").groupBy("plain").agg(
         F.min("match").alias("match"))
+    best = equal.unionByName(near)
     same = names.select(F.col("name").alias("title"), F.lit(True).alias("same"))
     found = typed.join(best, "plain", "left").join(same, "title", "left")
     return found.select("playlist_id", "position", "title", F.when(F.col("same"), F.col("title")).otherwise(F.col("match.name")).alias("name"),

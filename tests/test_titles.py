@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 import unicodedata
 from collections import defaultdict
 
@@ -105,3 +106,12 @@ def test_matches_of_popular_titles_are_not_shuffled(spark):
     assert sorted(map(tuple, found.collect())) == [(1, "a", "x"), (1, "a", "y"), (2, "a", "x"), (2, "a", "y")]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.index("Aggregate")
+
+
+def test_pieces_of_typed_titles_are_not_broadcast(spark):
+    made = spark.createDataFrame([(1, i, f"sohg {i}") for i in range(50)], "playlist_id long, position int, title string")
+    found = titles.closest_titles(made, spark.createDataFrame([(f"song {i}",) for i in range(50)], "name string"))
+    assert {(r["name"], r["distance"]) for r in found.collect()} == {(f"song {i}", 1) for i in range(50)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    joins = re.findall(r"(\w+Join) .*\bat\b.*", plan)
+    assert joins and set(joins) == {"SortMergeJoin"}, plan
