@@ -86,7 +86,8 @@ def restore_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = No
     break a key rule. The present tables stay as they are.
     """
     out_dir = out_dir or new_work_dir(spark, "restored")
-    present, log = read_catalog(spark, data_dir), _changes(spark, data_dir)
+    # Copies of an entry name the same old value, so the log isn't shuffled to drop them.
+    present, log = read_catalog(spark, data_dir), read_table(spark, data_dir, "catalog_changes")
     restored = {}
     for name, table in catalog_at(present, log, moment).items():
         table.write.parquet(f"{out_dir}/{name}")

@@ -74,6 +74,11 @@ def test_restored_tables_undo_later_loads(spark, sf001, tmp_path):
     assert sorted(spark.read.parquet(str(tmp_path / "key_violations")).collect(), key=str) == sorted(key_violations(tables).collect(), key=str)
 
 
+def test_restoring_does_not_shuffle_the_log_for_its_copies(spark, sf0001, tmp_path):
+    plan = history.restore_catalog(spark, sf0001, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [change_id" not in plan
+
+
 def test_profiles_by_day_match_the_stored_rows(spark, sf0001, tmp_path):
     got = {(r.crawl_date, r.table_name, r.column_name): r for r in history.catalog_profile_by_day(spark, sf0001, str(tmp_path)).collect()}
     days = sorted({k[0] for k in got})
