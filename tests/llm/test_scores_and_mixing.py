@@ -3,6 +3,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cadenza.llm import mixing
@@ -41,6 +42,17 @@ def test_scores_match_brute_force(spark, odd_documents, no_documents):
     assert backoff_scores(no_documents).count() == 0
 
 
+@pytest.mark.parametrize("most_frequent", [0, 4])
+def test_rare_and_frequent_words_score_alike(spark, most_frequent):
+    rnd = random.Random(12)
+    texts = {i: " ".join(rnd.choices("abcdefghi", range(9, 0, -1), k=rnd.randrange(1, 12))) for i in range(30)}
+    scores = backoff_scores(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), most_frequent=most_frequent)
+    # The pairs, by far the largest table, are used once: they are not joined with a table of their own counts.
+    assert scores._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    want = slow_scores(texts)
+    assert {r["id"]: (r["n_words"], pytest.approx(r["score"], rel=1e-9)) for r in scores.collect()} == want
+
+
 def test_repeated_rows_and_null_ids_have_defined_scores(spark):
     rows = [(1, "a b a b"), (2, "a b c"), (2, "a b c"), (None, "a b"), (None, "c")]
     got = [tuple(r) for r in backoff_scores(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("id").collect()]
